@@ -1,7 +1,7 @@
 """Which JSON value kinds each field of a set of JSON records carries.
 
 Records are parsed into Spark variants and walked one nesting level per
-step with ``variant_explode``: objects yield their fields ('a.b'), arrays
+step by exploding each object's fields and each array's elements: objects yield their fields ('a.b'), arrays
 their elements ('a[]').  Scalars and nulls are emitted with their kind.  The
 walk stops when no object or array is left, so any depth is handled; each
 level is a plain distributed explode, and every record is walked whole.
@@ -41,12 +41,18 @@ def leaf_kinds(records: DataFrame, record_col: str, keys: Sequence[str]) -> Data
         nested = level.where(F.col("kind").isin("object", "array"))
         if nested.isEmpty():
             break
-        exploded = nested.select(*keys, "path", "kind",
-                                 F.expr("variant_explode(v)").alias("pos", "key", "child"))
+        entries = F.when(
+            F.col("kind") == "object",
+            F.transform(F.map_entries(F.try_variant_get(F.col("v"), "$", "map<string, variant>")),
+                        lambda e: F.struct(e["key"].alias("key"), e["value"].alias("child"))),
+        ).otherwise(
+            F.transform(F.try_variant_get(F.col("v"), "$", "array<variant>"),
+                        lambda x: F.struct(F.lit(None).cast("string").alias("key"), x.alias("child"))))
+        exploded = nested.select(*keys, "path", "kind", F.explode(entries).alias("e"))
         child_path = F.when(F.col("kind") == "array", F.concat(F.col("path"), F.lit("[]"))) \
-            .otherwise(F.when(F.col("path") == "", F.col("key"))
-                       .otherwise(F.concat(F.col("path"), F.lit("."), F.col("key"))))
-        frontier = exploded.select(*keys, child_path.alias("path"), F.col("child").alias("v"))
+            .otherwise(F.when(F.col("path") == "", F.col("e.key"))
+                       .otherwise(F.concat(F.col("path"), F.lit("."), F.col("e.key"))))
+        frontier = exploded.select(*keys, child_path.alias("path"), F.col("e.child").alias("v"))
     report = leaves.groupBy(*keys, "field_path").agg(F.array_sort(F.collect_set("kind")).alias("kinds"))
     # The report is small (one row per key and path); store it reliably so the
     # cached levels can be released.

@@ -10,13 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.operators.gate import is_single_json_value
 from stationflow.schemas import ENVELOPE_STATIONS_DDL, WEATHER_RECORD_DDL
 from stationflow.sources.archive import archive_path, to_cleaned_path
 
 
 def station_list(payload_col: str = "payload"):
-    """The envelope's station array as raw JSON texts (NULL when absent)."""
-    return F.from_json(F.col(payload_col), ENVELOPE_STATIONS_DDL, {"mode": "FAILFAST"})["cwaopendata"]["dataset"]["Station"]
+    """The envelope's station array as raw JSON texts (NULL when absent).
+
+    Parsed permissively: callers pass bodies already known to be valid JSON
+    (accepted polls) or check them first with ``require_valid_json``.
+    """
+    return F.from_json(F.col(payload_col), ENVELOPE_STATIONS_DDL)["cwaopendata"]["dataset"]["Station"]
+
+
+def require_valid_json(docs: DataFrame, payload_col: str = "payload", what_col: str = "path") -> None:
+    """Fail, before anything is written, when any document is not one JSON value."""
+    bad = docs.where(~is_single_json_value(F.col(payload_col))).select(what_col).limit(5).collect()
+    if bad:
+        raise ValueError(f"invalid JSON document(s): {[r[0] for r in bad]}")
 
 
 def unwrap_records(accepted: DataFrame) -> DataFrame:
@@ -24,7 +36,7 @@ def unwrap_records(accepted: DataFrame) -> DataFrame:
 
     Input: poll_id, feed, polled_at, payload.  Output: poll_id, position
     (0-based), station_id, cleaned_path, record.  A missing, null or empty
-    station list gives no rows; a payload that is not JSON fails the job.
+    station list gives no rows.
     """
     rows = accepted.select(
         "poll_id",
