@@ -38,12 +38,17 @@ def bike_station_rows(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 
 
 def stage_bike(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed bike staging rows; any non-null value that does not convert fails the job."""
-    rows = bike_station_rows(snapshots, keep)
+    """Typed bike staging rows; any non-null value that does not convert fails the job.
+
+    The refresh time belongs to the response, so it is parsed once per
+    snapshot, before the station entries are exploded.
+    """
+    timed = snapshots.withColumn("_request_at", parse_request_instant(F.col("updated_at"), "updated_at"))
+    rows = bike_station_rows(timed, ("_request_at", *keep))
     cols: dict[str, Column] = {
         "snapshot_id": F.col("snapshot_id"),
         "station_name": F.col("sna"), "district": F.col("sarea"), "address": F.col("ar"),
-        "api_request_at": parse_request_instant(F.col("updated_at"), "updated_at"),
+        "api_request_at": F.col("_request_at"),
         "data_updated_at": parse_compact_local(F.col("mday"), "mday"),
     }
     for name, leaf in _BIKE_LONGS.items():

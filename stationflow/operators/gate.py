@@ -62,14 +62,18 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 
 def gate_decisions(polls: DataFrame, buckets: int | None = None) -> DataFrame:
-    """One row per distinct poll: poll_id, feed, polled_at, version (NULL unless valid), outcome."""
-    checked = with_version(distinct_polls(polls).select("poll_id", "feed", "polled_at", "status", "payload"))
+    """One row per distinct poll: poll_id, feed, polled_at, version (NULL unless valid), outcome.
+
+    Versions are extracted first and copies removed on the narrow key
+    columns, so payloads are never shuffled.
+    """
+    checked = with_version(polls.select("poll_id", "feed", "polled_at", "status", "payload"))
     valid = (F.col("status") == OK_STATUS) & F.col("version").isNotNull()
-    keyed = checked.select(
+    keyed = distinct_polls(checked.select(
         "poll_id", "feed", "polled_at",
         F.when(valid, F.col("version")).alias("version"),
         F.coalesce(F.col("status") == OK_STATUS, F.lit(False)).alias("_ok"),
-    )
+    ))
     scanned = running_extreme(keyed, "version", "_prior", order_cols=["polled_at", "poll_id"],
                               group_cols=["feed"], agg="max", direction="before", buckets=buckets)
     outcome = (F.when(~F.col("_ok"), F.lit(FAILED))
@@ -84,8 +88,8 @@ def accepted_polls(polls: DataFrame, buckets: int | None = None) -> DataFrame:
     """The accepted polls with their payloads: poll_id, feed, polled_at, version, payload."""
     decisions = gate_decisions(polls, buckets).where(F.col("outcome") == ACCEPTED) \
         .select("poll_id", "version")
-    bodies = distinct_polls(polls).select("poll_id", "feed", "polled_at", "payload")
-    return bodies.join(decisions, "poll_id").select("poll_id", "feed", "polled_at", "version", "payload")
+    bodies = polls.select("poll_id", "feed", "polled_at", "payload").join(decisions, "poll_id")
+    return distinct_polls(bodies).select("poll_id", "feed", "polled_at", "version", "payload")
 
 
 def quarantine_reasons(polls: DataFrame) -> DataFrame:

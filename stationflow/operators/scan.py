@@ -15,7 +15,8 @@ balanced, contiguous buckets:
 3. the two are joined back and combined.
 
 Every shuffle is of balanced buckets, so a group holding a third of all rows
-is spread over many tasks.  The summary has one row per bucket and group
+is spread over many tasks.  Callers pass narrow rows (keys, order and value
+columns); the bucketed rows are checkpointed once, so the call runs a job.  The summary has one row per bucket and group
 present in it, which is bounded by the bucket count and the number of group
 boundaries, not by the data volume.
 """
@@ -27,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.session import ensure_checkpoint_dir
+
 _BUCKET = "_scan_bucket"
 _INNER = "_scan_inner"
 _OUTER = "_scan_outer"
@@ -59,9 +62,14 @@ def running_extreme(df: DataFrame, value: Column | str, out: str, order_cols: Se
     groups = list(group_cols)
     order = list(order_cols)
 
+    # Bucket ids come from sampled range bounds.  Both uses below must see the
+    # same ids, so the bucketed (narrow) rows are materialised once with a
+    # reliable checkpoint instead of being planned, and sampled, twice.
+    ensure_checkpoint_dir(spark)
     ranged = (df.withColumn("_scan_value", value_col)
               .repartitionByRange(n, *groups, *order)
-              .withColumn(_BUCKET, F.spark_partition_id()))
+              .withColumn(_BUCKET, F.spark_partition_id())
+              .checkpoint(eager=True))
 
     inner_w = Window.partitionBy(_BUCKET, *groups).orderBy(*order).rowsBetween(lo, hi)
     with_inner = ranged.withColumn(_INNER, fn("_scan_value").over(inner_w))

@@ -11,6 +11,19 @@ from stationflow.operators import flatten, gate, unwrap
 from stationflow.sources import tables
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an input read in fewer splits than the cluster has cores one split per core.
+
+    Raw captures are nested and expensive to explode and convert; a small
+    input stored as one row group would otherwise be staged by a single
+    task.  Large inputs already have many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Inputs:
     """The raw tables of one data folder and the staging built from them (all lazy)."""
 
@@ -20,11 +33,11 @@ class Inputs:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return tables.bike_snapshots(self.spark, self.data_dir)
+        return spread(tables.bike_snapshots(self.spark, self.data_dir))
 
     @cached_property
     def polls(self) -> DataFrame:
-        return tables.weather_polls(self.spark, self.data_dir)
+        return spread(tables.weather_polls(self.spark, self.data_dir))
 
     @cached_property
     def bike_history(self) -> DataFrame:
