@@ -84,10 +84,15 @@ def gate_decisions(polls: DataFrame, buckets: int | None = None) -> DataFrame:
     return scanned.select("poll_id", "feed", "polled_at", "version", outcome.alias("outcome"))
 
 
-def accepted_polls(polls: DataFrame, buckets: int | None = None) -> DataFrame:
-    """The accepted polls with their payloads: poll_id, feed, polled_at, version, payload."""
-    decisions = gate_decisions(polls, buckets).where(F.col("outcome") == ACCEPTED) \
-        .select("poll_id", "version")
+def accepted_polls(polls: DataFrame, buckets: int | None = None,
+                   decisions: DataFrame | None = None) -> DataFrame:
+    """The accepted polls with their payloads: poll_id, feed, polled_at, version, payload.
+
+    ``decisions`` may pass an already computed ``gate_decisions`` of ``polls``.
+    """
+    if decisions is None:
+        decisions = gate_decisions(polls, buckets)
+    decisions = decisions.where(F.col("outcome") == ACCEPTED).select("poll_id", "version")
     bodies = polls.select("poll_id", "feed", "polled_at", "payload").join(decisions, "poll_id")
     return distinct_polls(bodies).select("poll_id", "feed", "polled_at", "version", "payload")
 

@@ -54,7 +54,7 @@ class Inputs:
     @cached_property
     def accepted(self) -> DataFrame:
         """Accepted polls with payload: poll_id, feed, polled_at, version, payload."""
-        return gate.accepted_polls(self.polls)
+        return gate.accepted_polls(self.polls, decisions=self.gate)
 
     @cached_property
     def records(self) -> DataFrame:

@@ -65,15 +65,24 @@ def weather_archive_manifest(accepted_polls: DataFrame) -> DataFrame:
 
 
 def unique_paths(manifest: DataFrame, id_col: str) -> DataFrame:
-    """One row per archive path; two captures in the same second keep the later id's text."""
-    return (manifest.groupBy("archive_path")
-            .agg(F.max_by(F.col("payload"), F.col(id_col)).alias("payload")))
+    """One row per archive path; two captures in the same second keep the greater id's text.
+
+    Collisions are found on the narrow (path, id) columns; payloads are not
+    shuffled.  The table of colliding paths is normally empty or tiny, so
+    adaptive execution broadcasts it at run time.
+    """
+    collisions = (manifest.groupBy("archive_path")
+                  .agg(F.count(F.lit(1)).alias("_n"), F.max(id_col).alias("_keep"))
+                  .where(F.col("_n") > 1).select(F.col("archive_path").alias("_path"), "_keep"))
+    joined = manifest.join(collisions, F.col("archive_path") == F.col("_path"), "left")
+    return joined.where(F.col("_keep").isNull() | (F.col(id_col) == F.col("_keep"))) \
+        .select("archive_path", "payload")
 
 
 def write_archive(manifest: DataFrame, root: str, id_col: str, skip_existing: bool = True) -> dict[str, int]:
     """Write every manifest row's payload to ``root/archive_path``."""
     return write_text_files(unique_paths(manifest, id_col), root, "archive_path", "payload",
-                            skip_existing=skip_existing)
+                            skip_existing=skip_existing, unique=True)
 
 
 def _glob_escape(text: str) -> str:
@@ -81,8 +90,17 @@ def _glob_escape(text: str) -> str:
 
 
 def day_glob(root: str, day: dt.date, feed: str | None = None, zone: str = RAW_SUFFIX) -> str:
+    """Glob of one local day's folders (one per feed).
+
+    Globbing folders rather than files keeps the expansion to one entry per
+    feed; the files inside are listed as those folders' leaves, filtered by
+    ``pathGlobFilter``.
+    """
     feed_part = "*" if feed is None else _glob_escape(feed)
-    return f"{root.rstrip('/')}/{feed_part}{zone}/{day:%Y/%m/%d}/*.json"
+    return f"{root.rstrip('/')}/{feed_part}{zone}/{day:%Y/%m/%d}"
+
+
+_JSON_FILES = {"pathGlobFilter": "*.json"}
 
 
 def relative_path(file_uri: Column) -> Column:
@@ -105,7 +123,7 @@ def list_day_files(spark: SparkSession, root: str, day: dt.date, feed: str | Non
     Only file metadata is read; a day or feed without files gives no rows.
     """
     try:
-        files = spark.read.format("binaryFile").load(day_glob(root, day, feed, zone))
+        files = spark.read.format("binaryFile").options(**_JSON_FILES).load(day_glob(root, day, feed, zone))
     except AnalysisException as err:
         if _missing_path(err):
             return _empty(spark, "path string, length long")
@@ -114,12 +132,15 @@ def list_day_files(spark: SparkSession, root: str, day: dt.date, feed: str | Non
 
 
 def read_day_documents(spark: SparkSession, root: str, day: dt.date, feed: str | None = None,
-                       zone: str = RAW_SUFFIX) -> DataFrame:
-    """(path, payload): each archived file of one local day read whole as one UTF-8 document."""
+                       zone: str = RAW_SUFFIX, missing_ok: bool = True) -> DataFrame:
+    """(path, payload): each archived file of one local day read whole as one UTF-8 document.
+
+    A day without files gives no rows, or raises when ``missing_ok`` is false.
+    """
     try:
-        docs = spark.read.option("wholetext", "true").text(day_glob(root, day, feed, zone))
+        docs = spark.read.option("wholetext", "true").options(**_JSON_FILES).text(day_glob(root, day, feed, zone))
     except AnalysisException as err:
-        if _missing_path(err):
+        if _missing_path(err) and missing_ok:
             return _empty(spark, "path string, payload string")
         raise
     return docs.select(relative_path(F.col("_metadata.file_path")).alias("path"),
@@ -132,5 +153,6 @@ def read_day_ndjson(spark: SparkSession, root: str, day: dt.date, schema: str,
 
     Raises when the day has no files, so a load never runs on an empty day by accident.
     """
-    return (spark.read.schema(schema).option("mode", "FAILFAST").json(day_glob(root, day, None, zone))
+    return (spark.read.schema(schema).option("mode", "FAILFAST").options(**_JSON_FILES)
+            .json(day_glob(root, day, None, zone))
             .withColumn("source_path", relative_path(F.col("_metadata.file_path"))))
