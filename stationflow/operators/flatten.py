@@ -27,14 +27,25 @@ BIKE_STAGING_COLUMNS = [
 # Staging column -> raw leaf of a station entry, for the integer and float columns.
 _BIKE_LONGS = {
     "station_id": "sno", "available_bikes": "sbi", "empty_docks": "bemp", "total_docks": "tot",
-    "is_active": "act", "electric_bikes": "sbi_detail.eyb", "normal_bikes": "sbi_detail.yb2",
+    "is_active": "act", "electric_bikes": "eyb", "normal_bikes": "yb2",
 }
 _BIKE_DOUBLES = {"latitude": "lat", "longitude": "lng"}
+# The station-entry leaves staging reads, as (output name, path inside an entry).
+STAGED_LEAVES = [("sno", "sno"), ("sna", "sna"), ("sarea", "sarea"), ("ar", "ar"), ("lat", "lat"),
+                 ("lng", "lng"), ("tot", "tot"), ("sbi", "sbi"), ("bemp", "bemp"), ("act", "act"),
+                 ("mday", "mday"), ("eyb", "sbi_detail.eyb"), ("yb2", "sbi_detail.yb2")]
 
 
-def bike_station_rows(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per retVal element (null or empty arrays give none), with the snapshot's columns."""
-    return snapshots.select("snapshot_id", "updated_at", *keep, F.inline("retVal"))
+def bike_station_rows(snapshots: DataFrame, keep: tuple[str, ...] = (),
+                      leaves: list[tuple[str, str]] = STAGED_LEAVES) -> DataFrame:
+    """One row per retVal element (null or empty arrays give none), with the snapshot's columns.
+
+    The entries are rebuilt from the arrays of the needed leaves only
+    (``retVal.sno``, ...), so the Parquet scan reads just those leaves
+    instead of every field of every entry.
+    """
+    zipped = F.arrays_zip(*[F.col(f"retVal.{path}").alias(name) for name, path in leaves])
+    return snapshots.select("snapshot_id", "updated_at", *keep, F.inline(zipped))
 
 
 def stage_bike(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
