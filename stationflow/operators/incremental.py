@@ -18,6 +18,7 @@ rebuild, with no mark.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +44,28 @@ def write_new_table(facts: DataFrame, path: str, ts_col: str, mode: str = "overw
      .write.mode(mode).partitionBy(DAY_COLUMN).parquet(path))
 
 
+_DAY_IN_PATH = re.compile(rf"/{DAY_COLUMN}=(\d{{4}}-\d{{2}}-\d{{2}})/")
+
+
+def partition_days(table: DataFrame) -> list[dt.date]:
+    """The day partitions holding files, from the table's file listing (no data is read)."""
+    days = {m.group(1) for f in table.inputFiles() if (m := _DAY_IN_PATH.search(f))}
+    return sorted(dt.date.fromisoformat(d) for d in days)
+
+
 def high_water_mark(table: DataFrame, ts_col: str) -> dt.datetime | None:
     """Greatest non-null ``ts_col`` of a day-partitioned fact table, or None when empty.
 
-    The newest day is found from the partition column alone; the event
-    column is then read from that partition only.
+    The newest day comes from the file listing Spark already holds for the
+    table; the event column is then read from that partition only (a
+    partition filter), never from the whole table.  Days are walked back
+    only if the newest partitions hold no timed row.
     """
-    newest = table.agg(F.max(DAY_COLUMN).alias("d")).first()["d"]
-    if newest is None:
-        return None
-    return table.where(F.col(DAY_COLUMN) == F.lit(newest)).agg(F.max(ts_col).alias("m")).first()["m"]
+    for day in reversed(partition_days(table)):
+        mark = table.where(F.col(DAY_COLUMN) == F.lit(day)).agg(F.max(ts_col).alias("m")).first()["m"]
+        if mark is not None:
+            return mark
+    return None
 
 
 def mark_of(df: DataFrame, ts_col: str) -> dt.datetime | None:
