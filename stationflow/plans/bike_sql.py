@@ -142,3 +142,28 @@ SELECT 'bike_status' AS fact_table, max(api_request_at) AS mark, count(*) AS row
 UNION ALL
 SELECT 'weather_obs', max(observation_timestamp), count(*) FROM weather_obs_history
 """
+
+# Day-replacing load: history rows on days that receive new rows are replaced by the new rows.
+FACT_BIKE_STATUS_INSERT_OVERWRITE_SQL = f"""
+WITH new AS ({FACT_BIKE_STATUS_LOAD_SQL}),
+new_days AS (SELECT DISTINCT CAST(api_request_at AT TIME ZONE 'UTC' AS DATE) AS d FROM new)
+SELECT Surrogate_Key, station_id_key, api_request_at, data_updated_at, available_bikes, empty_docks, total_docks,
+       electric_bikes, normal_bikes, is_active
+FROM bike_status_history
+WHERE api_request_at IS NULL OR CAST(api_request_at AT TIME ZONE 'UTC' AS DATE) NOT IN (SELECT d FROM new_days)
+UNION ALL SELECT * FROM new
+"""
+
+# Rebuild of every UTC day the snapshots cover from the full refresh; other history days stay.
+REBUILD_FACT_DAYS_SQL = f"""
+WITH full_rows AS ({FACT_BIKE_STATUS_FULL_REFRESH_SQL}),
+days AS (SELECT DISTINCT CAST(api_request_at AT TIME ZONE 'UTC' AS DATE) AS d FROM full_rows
+         WHERE api_request_at IS NOT NULL)
+SELECT Surrogate_Key, station_id_key, api_request_at, data_updated_at, available_bikes, empty_docks, total_docks,
+       electric_bikes, normal_bikes, is_active
+FROM bike_status_history
+WHERE api_request_at IS NULL OR CAST(api_request_at AT TIME ZONE 'UTC' AS DATE) NOT IN (SELECT d FROM days)
+UNION ALL
+SELECT * FROM full_rows
+WHERE CAST(api_request_at AT TIME ZONE 'UTC' AS DATE) IN (SELECT d FROM days)
+"""

@@ -244,3 +244,58 @@ UNION ALL SELECT 'weather_raw:between:RelativeHumidity:0:100',
         WHERE TRY_CAST(json_extract_string(rec, '$.WeatherElement.RelativeHumidity') AS DOUBLE) < 0
            OR TRY_CAST(json_extract_string(rec, '$.WeatherElement.RelativeHumidity') AS DOUBLE) > 100)
 """
+
+_WEATHER_MEASURES = """observation_timestamp, air_temperature, air_pressure, relative_humidity, wind_speed,
+       precipitation, uv_index, sunshine_duration, weather_description, wind_direction, visibility_description,
+       daily_low_temp, daily_high_temp"""
+
+# Weather fact rows from all staging rows (random keys; compared without the key column).
+FACT_WEATHER_FULL_REFRESH_SQL = f"""
+WITH stg AS ({STG_WEATHER_SQL})
+SELECT CAST(uuid() AS VARCHAR) AS surrogate_key, station_id AS weather_station_id_key, {_WEATHER_MEASURES}
+FROM stg
+"""
+
+# Weather observations strictly newer than the history's latest.
+FACT_WEATHER_LOAD_SQL = f"""
+WITH f AS ({FACT_WEATHER_FULL_REFRESH_SQL}),
+m AS (SELECT max(observation_timestamp) AS mark FROM weather_obs_history)
+SELECT f.* FROM f, m
+WHERE f.observation_timestamp IS NOT NULL AND (m.mark IS NULL OR f.observation_timestamp > m.mark)
+"""
+
+# Day-replacing weather load.
+FACT_WEATHER_INSERT_OVERWRITE_SQL = f"""
+WITH new AS ({FACT_WEATHER_LOAD_SQL}),
+new_days AS (SELECT DISTINCT CAST(observation_timestamp AT TIME ZONE 'UTC' AS DATE) AS d FROM new)
+SELECT surrogate_key, weather_station_id_key, {_WEATHER_MEASURES}
+FROM weather_obs_history
+WHERE observation_timestamp IS NULL
+   OR CAST(observation_timestamp AT TIME ZONE 'UTC' AS DATE) NOT IN (SELECT d FROM new_days)
+UNION ALL SELECT * FROM new
+"""
+
+_WEATHER_KEY = """CAST(
+  CASE WHEN ('0x' || substr(md5(station_id || ':' || CAST(epoch_us(observation_timestamp) AS VARCHAR)), 1, 16))::UBIGINT::HUGEINT
+            >= 9223372036854775808
+       THEN ('0x' || substr(md5(station_id || ':' || CAST(epoch_us(observation_timestamp) AS VARCHAR)), 1, 16))::UBIGINT::HUGEINT
+            - 18446744073709551616
+       ELSE ('0x' || substr(md5(station_id || ':' || CAST(epoch_us(observation_timestamp) AS VARCHAR)), 1, 16))::UBIGINT::HUGEINT
+  END AS BIGINT)"""
+
+# Weather fact rows keyed deterministically by (station, observation time).
+FACT_WEATHER_HASH_KEYED_SQL = f"""
+WITH stg AS ({STG_WEATHER_SQL})
+SELECT CASE WHEN station_id IS NULL OR observation_timestamp IS NULL THEN NULL ELSE {_WEATHER_KEY} END
+         AS surrogate_key,
+       station_id AS weather_station_id_key, {_WEATHER_MEASURES}
+FROM stg
+"""
+
+# The weather dimension as stored by county (empty county names come back NULL).
+DIM_WEATHER_STATIONS_BY_COUNTY_SQL = f"""
+WITH d AS ({DIM_WEATHER_STATIONS_SQL})
+SELECT station_id, station_name, NULLIF(county_name, '') AS county_name, town_name, station_altitude,
+       latitude, longitude
+FROM d
+"""
