@@ -1,7 +1,11 @@
 """DuckDB SQL stating what the check jobs return (used by the test suite)."""
 
-from stationflow.plans.bike_sql import DIM_BIKE_STATIONS_SQL, FACT_BIKE_STATUS_LOAD_SQL, STG_BIKE_STATUS_SQL
-from stationflow.plans.weather_sql import DIM_WEATHER_STATIONS_SQL, FACT_WEATHER_LOAD_SQL, STG_WEATHER_SQL
+from stationflow.plans.bike_sql import (
+    CHECK_RAW_BIKE_SQL, DIM_BIKE_STATIONS_SQL, FACT_BIKE_STATUS_LOAD_SQL, STG_BIKE_STATUS_SQL,
+)
+from stationflow.plans.weather_sql import (
+    CHECK_RAW_WEATHER_SQL, DIM_WEATHER_STATIONS_SQL, FACT_WEATHER_LOAD_SQL, STG_WEATHER_SQL,
+)
 
 # Not-null checks on both staging models.
 CHECK_STAGING_SQL = f"""
@@ -65,3 +69,13 @@ UNION ALL
 SELECT 'dim_weather_stations', station_id, count(*) FROM w WHERE station_id IS NOT NULL
 GROUP BY station_id HAVING count(*) > 1
 """
+
+
+def _with_passed(sql: str) -> str:
+    return f'SELECT "check", failures, failures = 0 AS passed FROM ({sql})'
+
+
+# All 34 checks with pass or fail.
+QUALITY_REPORT_SQL = _with_passed(" UNION ALL ".join(
+    f"SELECT * FROM ({q})" for q in [CHECK_RAW_BIKE_SQL, CHECK_RAW_WEATHER_SQL, CHECK_STAGING_SQL,
+                                     CHECK_DIMENSIONS_SQL, CHECK_FACTS_SQL]))

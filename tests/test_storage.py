@@ -73,3 +73,9 @@ def test_approx_stations_within_five_percent(spark, sf001):
     exact = {(f, d): n for f, d, n in duck(sf001).execute(APPROX_ACTIVE_STATIONS_PER_DAY_SQL).fetchall()}
     assert set(approx) == set(exact)
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_daily_build_publishes_staging_views(spark, sf0001, scratch):
+    warehouse.daily_warehouse_build(spark, sf0001, None, f"{scratch}/lake", f"{scratch}/wh").collect()
+    n = spark.sql("SELECT count(*) FROM stg_bike_status").first()[0]
+    assert n > 0 and spark.sql("SELECT count(*) FROM stg_weather").first()[0] >= 0
