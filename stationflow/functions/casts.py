@@ -29,7 +29,8 @@ def to_double(c: Column) -> Column:
     return c.try_cast("double")
 
 
-def _strict(raw: Column, converted: Column, what: str) -> Column:
+def fail_if_unconverted(raw: Column, converted: Column, what: str) -> Column:
+    """``converted``, or a job failure naming ``what`` when non-null input did not convert."""
     return F.when(raw.isNotNull() & converted.isNull(),
                   F.raise_error(F.concat(F.lit(f"cannot convert {what}: '"), raw.cast("string"), F.lit("'")))
                   ).otherwise(converted)
@@ -37,12 +38,12 @@ def _strict(raw: Column, converted: Column, what: str) -> Column:
 
 def strict_long(c: Column, what: str) -> Column:
     """Integer conversion that fails the job on non-null text that does not convert."""
-    return _strict(c, to_long(c), what)
+    return fail_if_unconverted(c, to_long(c), what)
 
 
 def strict_double(c: Column, what: str) -> Column:
     """Float conversion that fails the job on non-null text that does not convert."""
-    return _strict(c, to_double(c), what)
+    return fail_if_unconverted(c, to_double(c), what)
 
 
 def lenient_long(c: Column) -> tuple[Column, Column]:

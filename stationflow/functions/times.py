@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationflow.functions.casts import _strict
+from stationflow.functions.casts import fail_if_unconverted
 
 # ISO-8601 with a UTC offset and an optional fraction of up to six digits.
 OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -32,7 +32,7 @@ def parse_offset_instant(c: Column) -> Column:
 
 
 def strict_offset_instant(c: Column, what: str) -> Column:
-    return _strict(c, parse_offset_instant(c), what)
+    return fail_if_unconverted(c, parse_offset_instant(c), what)
 
 
 def lenient_request_instant(c: Column, offset: str = LOCAL_OFFSET) -> Column:
@@ -45,7 +45,7 @@ def lenient_request_instant(c: Column, offset: str = LOCAL_OFFSET) -> Column:
 
 
 def parse_request_instant(c: Column, what: str = "updated_at", offset: str = LOCAL_OFFSET) -> Column:
-    return _strict(c, lenient_request_instant(c, offset), what)
+    return fail_if_unconverted(c, lenient_request_instant(c, offset), what)
 
 
 def lenient_compact_local(c: Column) -> Column:
@@ -57,7 +57,7 @@ def lenient_compact_local(c: Column) -> Column:
 
 
 def parse_compact_local(c: Column, what: str = "mday") -> Column:
-    return _strict(c, lenient_compact_local(c), what)
+    return fail_if_unconverted(c, lenient_compact_local(c), what)
 
 
 def _shifted_micros(ts: Column, offset_hours: int) -> Column:

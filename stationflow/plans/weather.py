@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationflow.functions import local_date
 from stationflow.operators import asof, dims, facts, flatten, gate, incremental, json_kinds, quality, unwrap
 from stationflow.plans.inputs import Inputs
-from stationflow.schemas import DAY_COLUMN, WEATHER_DIM_COLUMNS, WEATHER_FACT_COLUMNS, WEATHER_FACT_DDL
+from stationflow.schemas import WEATHER_DIM_COLUMNS, WEATHER_FACT_COLUMNS, WEATHER_FACT_DDL
 from stationflow.session import new_run_dir
 from stationflow.sources import archive
 from stationflow.sources.files import write_text_files

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from stationflow.operators import flatten, gate, unwrap
 from stationflow.schemas import BIKE_STATION_DDL
@@ -51,8 +50,9 @@ def test_bike_bad_values_fail_strict_and_flag_lenient(spark):
     df = snapshots(spark, [snap(1, "2025-09-10T17:23:00+08:00", [bad, STATION])])
     with pytest.raises(Exception):
         flatten.stage_bike(df).collect()
-    rows = {r["snapshot_id"] * 0 + (r["station_id"] or -1): r for r in flatten.stage_bike_lenient(df).collect()}
-    assert rows[-1]["bad_fields"] == ["data_updated_at", "station_id"]
+    rows = {r["station_id"]: r for r in flatten.stage_bike_lenient(df).collect()}
+    assert rows[None]["bad_fields"] == ["data_updated_at", "station_id"]
+    assert rows[None]["data_updated_at"] is None
     assert rows[1001]["bad_fields"] == []
 
 
