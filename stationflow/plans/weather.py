@@ -26,11 +26,15 @@ def weather_version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).gate
 
 
-def raw_record_quarantine(spark: SparkSession, data_dir: str, side_table: str | None = None) -> DataFrame:
-    """Successful polls with an unusable body, with the reason, stored in a side table."""
-    side_table = side_table or new_run_dir(spark, "weather_quarantine")
-    gate.quarantine_reasons(Inputs(spark, data_dir).polls).write.mode("overwrite").parquet(side_table)
-    return spark.read.parquet(side_table)
+def raw_record_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Ingest successful polls leniently: unusable bodies go, with a reason, to the side table
+    ``<out>/quarantine``; usable polls go on unchanged to ``<out>/usable``.  Returns the
+    quarantined polls."""
+    out = out or new_run_dir(spark, "weather_intake")
+    polls = Inputs(spark, data_dir).polls
+    gate.quarantine_reasons(polls).write.mode("overwrite").parquet(f"{out}/quarantine")
+    gate.usable_polls(polls).write.mode("overwrite").parquet(f"{out}/usable")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def archive_weather(inp: Inputs, root: str) -> DataFrame:

@@ -133,3 +133,15 @@ def test_quarantine_reasons(spark):
                 '{"cwaopendata": {}}', envelope([]), '{"cwaopendata": {"sent": "v2"}} trailing']
     got = {r["poll_id"]: r["reason"] for r in gate.quarantine_reasons(polls(spark, payloads)).collect()}
     assert got == {0: "null_payload", 1: "not_json", 2: "no_version", 3: "no_version", 5: "not_json"}
+
+
+def test_quarantine_and_usable_split_successful_polls(spark, odd_dir, scratch):
+    from stationflow.plans import weather
+    quarantined = {r.poll_id for r in weather.raw_record_quarantine(spark, odd_dir, scratch).collect()}
+    usable = spark.read.parquet(f"{scratch}/usable")
+    usable_ids = [r.poll_id for r in usable.collect()]
+    polls = spark.read.parquet(f"{odd_dir}/weather_polls.parquet").where("status = 200")
+    assert len(usable_ids) == len(set(usable_ids))
+    assert not (quarantined & set(usable_ids))
+    assert quarantined | set(usable_ids) == {r.poll_id for r in polls.select("poll_id").collect()}
+    assert set(usable.columns) == {"poll_id", "feed", "polled_at", "status", "payload"}
