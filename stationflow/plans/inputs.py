@@ -12,14 +12,14 @@ from stationflow.sources import tables
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give an input read in fewer splits than the cluster has cores one split per core.
+    """Give an input read in far fewer splits than the cluster has cores one split per core.
 
     Raw captures are nested and expensive to explode and convert; a small
     input stored as one row group would otherwise be staged by a single
     task.  Large inputs already have many splits and are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 4 <= cores:
         return df.repartition(cores)
     return df
 
