@@ -19,7 +19,7 @@ GATE_STATE_DDL = "max_version string"
 ACCEPTED_DDL = "poll_id long, feed string, polled_at timestamp, version string, payload string"
 
 
-def _feed_gate():
+def feed_gate_state_function():
     """The per-feed state function (nested, so tasks carry it by value)."""
     def gate_feed(key, batches, state):
         import pandas as pd
@@ -48,5 +48,5 @@ def gate_stream(polls: DataFrame) -> DataFrame:
     valid = checked.where((F.col("status") == OK_STATUS) & F.col("version").isNotNull()) \
         .select("poll_id", "feed", "polled_at", "version", "payload")
     return valid.groupBy("feed").applyInPandasWithState(
-        _feed_gate(), outputStructType=ACCEPTED_DDL, stateStructType=GATE_STATE_DDL,
+        feed_gate_state_function(), outputStructType=ACCEPTED_DDL, stateStructType=GATE_STATE_DDL,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
