@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import local_date, parse_offset_instant
 from stationflow.functions.times import LOCAL_OFFSET_HOURS
+from stationflow.operators.scan import running_extreme
 from stationflow.plans.inputs import Inputs
 
 
@@ -50,3 +51,32 @@ def weather_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return (acc.groupBy("feed", local_date(F.col("polled_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("versions"), F.count(sent).alias("timed_versions"),
                  F.avg(age).alias("avg_age_seconds"), F.max(age).alias("max_age_seconds")))
+
+
+def station_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a bike station reported itself inactive (is_active = 0).
+
+    Readings are distinct (station_id, api_request_at) pairs in time order; an
+    outage is a maximal run of consecutive inactive readings.  Columns:
+    station_id, outage_start and outage_end (first and last inactive reading),
+    readings (inactive readings in the run), last_active_at (the active reading
+    before it, NULL if none) and resumed_at (the next active reading, NULL while
+    the station is still out).
+
+    Runs are found with ordered scans per station (the last active reading
+    before, and the first after, each inactive one), not with a window over a
+    whole station, so a station with very many readings is still spread out.
+    """
+    stg = Inputs(spark, data_dir).stg_bike.where(
+        F.col("station_id").isNotNull() & F.col("api_request_at").isNotNull() & F.col("is_active").isNotNull())
+    readings = stg.groupBy("station_id", "api_request_at").agg(F.min("is_active").alias("is_active"))
+    active_time = F.when(F.col("is_active") != 0, F.col("api_request_at"))
+    before = running_extreme(readings, active_time, "last_active_at", order_cols=["api_request_at"],
+                             group_cols=["station_id"], agg="max", direction="before")
+    both = running_extreme(before, active_time, "resumed_at", order_cols=["api_request_at"],
+                           group_cols=["station_id"], agg="min", direction="after")
+    out = both.where(F.col("is_active") == 0)
+    return (out.groupBy("station_id", "last_active_at")
+            .agg(F.min("api_request_at").alias("outage_start"), F.max("api_request_at").alias("outage_end"),
+                 F.count(F.lit(1)).alias("readings"), F.min("resumed_at").alias("resumed_at"))
+            .select("station_id", "outage_start", "outage_end", "readings", "last_active_at", "resumed_at"))

@@ -34,3 +34,27 @@ SELECT feed, CAST((polled_at AT TIME ZONE 'UTC') + INTERVAL 8 HOUR AS DATE) AS d
        max((epoch_us(polled_at) - epoch_us(sent)) / 1000000.0) AS max_age_seconds
 FROM a GROUP BY 1, 2
 """
+
+# Maximal runs of inactive readings per station (gaps and islands over distinct readings).
+STATION_OUTAGE_PERIODS_SQL = f"""
+WITH stg AS ({STG_BIKE_STATUS_SQL}),
+r AS (
+  SELECT station_id, api_request_at, min(is_active) AS is_active FROM stg
+  WHERE station_id IS NOT NULL AND api_request_at IS NOT NULL AND is_active IS NOT NULL
+  GROUP BY 1, 2
+),
+m AS (
+  SELECT *,
+    max(CASE WHEN is_active <> 0 THEN api_request_at END) OVER (
+      PARTITION BY station_id ORDER BY api_request_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      AS last_active_at,
+    min(CASE WHEN is_active <> 0 THEN api_request_at END) OVER (
+      PARTITION BY station_id ORDER BY api_request_at ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+      AS resumed_at
+  FROM r
+)
+SELECT station_id, min(api_request_at) AS outage_start, max(api_request_at) AS outage_end, count(*) AS readings,
+       last_active_at, min(resumed_at) AS resumed_at
+FROM m WHERE is_active = 0
+GROUP BY station_id, last_active_at
+"""
