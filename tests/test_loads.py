@@ -108,3 +108,23 @@ def test_stream_gate_keeps_versions_across_restart(spark, scratch):
     run_available(start_version_gate(weather_poll_stream(spark, f"{scratch}/landing", 1), out, ckpt))
     got = sorted((r.poll_id, r.version) for r in spark.read.parquet(out).collect())
     assert got == [(0, "1"), (2, "3"), (6, "4")]
+
+
+def test_local_day_batches_append_all_but_day_replacement_loses_rows(spark, scratch):
+    # 144 readings per local (UTC+08:00) day for three days, loaded one local day at a time.
+    start = dt.datetime(2025, 3, 2, 16, 0)  # 2025-03-03 00:00 local
+    times = [start + dt.timedelta(minutes=10 * i) for i in range(432)]
+    stg = staged(spark, times)
+    appended, replaced = f"{scratch}/appended", f"{scratch}/replaced"
+    empty = facts.bike_fact_rows(stg.where(F.lit(False)))
+    bike.seed_bike_target(spark, empty, appended)
+    bike.seed_bike_target(spark, empty, replaced)
+    for day in range(3):
+        lo, hi = start + dt.timedelta(days=day), start + dt.timedelta(days=day + 1)
+        batch = stg.where((F.col("api_request_at") >= F.lit(lo)) & (F.col("api_request_at") < F.lit(hi)))
+        bike.load_bike_facts(batch, appended)
+        mark = incremental.high_water_mark(bike.read_bike_target(spark, replaced), "api_request_at")
+        incremental.overwrite_days(facts.bike_fact_rows(incremental.newer_than(batch, "api_request_at", mark)),
+                                   replaced, "api_request_at")
+    assert bike.read_bike_target(spark, appended).count() == 432
+    assert bike.read_bike_target(spark, replaced).count() == 240
