@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions import local_date, parse_offset_instant
+from stationflow.functions import local_date, parse_offset_instant, to_long
+from stationflow.operators import flatten
 from stationflow.functions.times import LOCAL_OFFSET_HOURS
 from stationflow.operators.scan import running_extreme
 from stationflow.plans.inputs import Inputs
@@ -80,3 +81,48 @@ def station_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.min("api_request_at").alias("outage_start"), F.max("api_request_at").alias("outage_end"),
                  F.count(F.lit(1)).alias("readings"), F.min("resumed_at").alias("resumed_at"))
             .select("station_id", "outage_start", "outage_end", "readings", "last_active_at", "resumed_at"))
+
+
+def station_absence_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of a feed's responses in which a bike station is missing altogether.
+
+    A feed (and page) is observed by its responses that list at least one
+    station, in (captured_at, snapshot_id) order.  After each appearance of a
+    station, if the feed's next response does not list it, the station is
+    absent from that response until its next appearance (``returned_at``), or
+    to the feed's last response when it never returns (``returned_at`` NULL).
+    Columns: feed, page, station_id, last_seen_at, absent_from, absent_to,
+    returned_at (all capture times).
+
+    Everything is computed with ordered scans (the feed's next response, the
+    station's next appearance) and joins on snapshot ids; no station is paired
+    with every response of its feed.
+    """
+    inp = Inputs(spark, data_dir)
+    snaps = inp.snapshots.where(F.size(F.col("retVal")) > 0).select("snapshot_id", "feed", "page", "captured_at")
+    me = F.struct(F.col("captured_at").alias("t"), F.col("snapshot_id").alias("id"))
+    order = ["captured_at", "snapshot_id"]
+    feed_seq = running_extreme(snaps, me, "next_snap", order_cols=order, group_cols=["feed", "page"],
+                               agg="min", direction="after")
+    feed_seq = running_extreme(feed_seq, me, "prev_snap", order_cols=order, group_cols=["feed", "page"],
+                               agg="max", direction="before")
+    last_of_feed = snaps.groupBy("feed", "page").agg(F.max("captured_at").alias("feed_last")) \
+        .toDF("_last_feed", "_last_page", "feed_last")
+
+    seen = flatten.bike_station_rows(inp.snapshots, leaves=[("sno", "sno")]) \
+        .select("snapshot_id", to_long(F.col("sno")).alias("station_id")) \
+        .where(F.col("station_id").isNotNull()).distinct()
+    appearances = seen.join(feed_seq.select("snapshot_id", "feed", "page", "captured_at", "next_snap"), "snapshot_id")
+    appearances = running_extreme(appearances, me, "next_seen", order_cols=order,
+                                  group_cols=["feed", "page", "station_id"], agg="min", direction="after")
+    gaps = appearances.where(F.col("next_snap").isNotNull() & (
+        F.col("next_seen").isNull() | (F.col("next_snap") < F.col("next_seen"))))
+    returns = feed_seq.select(F.col("snapshot_id").alias("_return_id"), F.col("prev_snap.t").alias("_before_return"))
+    gaps = gaps.join(returns, F.col("next_seen.id") == F.col("_return_id"), "left") \
+        .join(last_of_feed, [F.col("feed").eqNullSafe(F.col("_last_feed")),
+                             F.col("page").eqNullSafe(F.col("_last_page"))], "left")
+    return gaps.select(
+        "feed", "page", "station_id", F.col("captured_at").alias("last_seen_at"),
+        F.col("next_snap.t").alias("absent_from"),
+        F.coalesce(F.col("_before_return"), F.col("feed_last")).alias("absent_to"),
+        F.col("next_seen.t").alias("returned_at"))

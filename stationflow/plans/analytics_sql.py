@@ -58,3 +58,31 @@ SELECT station_id, min(api_request_at) AS outage_start, max(api_request_at) AS o
 FROM m WHERE is_active = 0
 GROUP BY station_id, last_active_at
 """
+
+# Runs of a feed's non-empty responses in which a station is missing.
+STATION_ABSENCE_PERIODS_SQL = """
+WITH s AS (
+  SELECT snapshot_id, feed, page, captured_at,
+         lead(captured_at) OVER w AS next_t,
+         lag(captured_at) OVER w AS prev_t
+  FROM bike_snapshots WHERE len(retVal) > 0
+  WINDOW w AS (PARTITION BY feed, page ORDER BY captured_at, snapshot_id)
+),
+last_t AS (SELECT feed, page, max(captured_at) AS feed_last FROM s GROUP BY 1, 2),
+seen AS (
+  SELECT DISTINCT b.snapshot_id, CAST(e.sno AS BIGINT) AS station_id
+  FROM bike_snapshots b, unnest(b.retVal) AS u(e) WHERE e.sno IS NOT NULL
+),
+a AS (
+  SELECT s.feed, s.page, seen.station_id, s.snapshot_id, s.captured_at, s.next_t,
+         lead(s.snapshot_id) OVER v AS next_seen_id, lead(s.captured_at) OVER v AS next_seen_t
+  FROM seen JOIN s USING (snapshot_id)
+  WINDOW v AS (PARTITION BY s.feed, s.page, seen.station_id ORDER BY s.captured_at, s.snapshot_id)
+)
+SELECT a.feed, a.page, a.station_id, a.captured_at AS last_seen_at, a.next_t AS absent_from,
+       COALESCE(r.prev_t, l.feed_last) AS absent_to, a.next_seen_t AS returned_at
+FROM a
+LEFT JOIN s r ON r.snapshot_id = a.next_seen_id
+LEFT JOIN last_t l ON l.feed IS NOT DISTINCT FROM a.feed AND l.page IS NOT DISTINCT FROM a.page
+WHERE a.next_t IS NOT NULL AND (a.next_seen_t IS NULL OR a.next_t < a.next_seen_t)
+"""
