@@ -126,3 +126,33 @@ def station_absence_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("next_snap.t").alias("absent_from"),
         F.coalesce(F.col("_before_return"), F.col("feed_last")).alias("absent_to"),
         F.col("next_seen.t").alias("returned_at"))
+
+
+STATION_ATTRIBUTES = ["station_name", "district", "address", "latitude", "longitude"]
+
+
+def station_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a bike station's reported attributes, in time order.
+
+    Readings are distinct (station_id, api_request_at); where one instant
+    carries two versions, the smaller one is kept.  A reading is a change when
+    its name, district, address or coordinates differ from the station's
+    previous reading (NULLs compare equal), or when it is the station's first.
+    Columns: station_id, changed_at, the five attributes, previous_at (the
+    previous reading, NULL for the first).  This is the change log from which
+    a slowly changing station dimension is maintained.
+
+    The previous reading is an ordered scan per station (the greatest
+    (time, attributes) before each reading), so no window covers a whole
+    station.
+    """
+    stg = Inputs(spark, data_dir).stg_bike.where(F.col("station_id").isNotNull() & F.col("api_request_at").isNotNull())
+    attrs = F.struct(*STATION_ATTRIBUTES)
+    readings = stg.groupBy("station_id", "api_request_at").agg(F.min(attrs).alias("a"))
+    me = F.struct(F.col("api_request_at").alias("t"), F.col("a").alias("a"))
+    prev = running_extreme(readings, me, "prev", order_cols=["api_request_at"], group_cols=["station_id"],
+                           agg="max", direction="before")
+    changed = prev.where(F.col("prev").isNull() | ~F.col("prev.a").eqNullSafe(F.col("a")))
+    return changed.select("station_id", F.col("api_request_at").alias("changed_at"),
+                          *[F.col(f"a.{c}").alias(c) for c in STATION_ATTRIBUTES],
+                          F.col("prev.t").alias("previous_at"))

@@ -86,3 +86,21 @@ LEFT JOIN s r ON r.snapshot_id = a.next_seen_id
 LEFT JOIN last_t l ON l.feed IS NOT DISTINCT FROM a.feed AND l.page IS NOT DISTINCT FROM a.page
 WHERE a.next_t IS NOT NULL AND (a.next_seen_t IS NULL OR a.next_t < a.next_seen_t)
 """
+
+# Changes of each station's reported attributes between consecutive distinct readings.
+STATION_STATUS_CHANGES_SQL = f"""
+WITH stg AS ({STG_BIKE_STATUS_SQL}),
+r AS (
+  SELECT station_id, api_request_at,
+         min({{'station_name': station_name, 'district': district, 'address': address,
+               'latitude': latitude, 'longitude': longitude}}) AS a
+  FROM stg WHERE station_id IS NOT NULL AND api_request_at IS NOT NULL GROUP BY 1, 2
+),
+l AS (
+  SELECT *, lag(a) OVER w AS prev_a, lag(api_request_at) OVER w AS previous_at
+  FROM r WINDOW w AS (PARTITION BY station_id ORDER BY api_request_at)
+)
+SELECT station_id, api_request_at AS changed_at, a.station_name, a.district, a.address, a.latitude, a.longitude,
+       previous_at
+FROM l WHERE previous_at IS NULL OR prev_a IS DISTINCT FROM a
+"""
