@@ -156,3 +156,18 @@ def station_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select("station_id", F.col("api_request_at").alias("changed_at"),
                           *[F.col(f"a.{c}").alias(c) for c in STATION_ATTRIBUTES],
                           F.col("prev.t").alias("previous_at"))
+
+
+def station_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A slowly changing bike station dimension: one row per attribute version.
+
+    Built from ``station_status_changes``: each change opens a version
+    (``valid_from``) that lasts until the station's next change (``valid_to``,
+    exclusive; NULL for the current version, flagged by ``is_current``).
+    Columns: station_id, the five attributes, valid_from, valid_to, is_current.
+    """
+    changes = station_status_changes(spark, data_dir)
+    nxt = running_extreme(changes, F.col("changed_at"), "valid_to", order_cols=["changed_at"],
+                          group_cols=["station_id"], agg="min", direction="after")
+    return nxt.select("station_id", *STATION_ATTRIBUTES, F.col("changed_at").alias("valid_from"), "valid_to",
+                      F.col("valid_to").isNull().alias("is_current"))

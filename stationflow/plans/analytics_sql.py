@@ -104,3 +104,12 @@ SELECT station_id, api_request_at AS changed_at, a.station_name, a.district, a.a
        previous_at
 FROM l WHERE previous_at IS NULL OR prev_a IS DISTINCT FROM a
 """
+
+# Attribute versions of each station with their validity intervals.
+STATION_DIMENSION_HISTORY_SQL = f"""
+WITH c AS ({STATION_STATUS_CHANGES_SQL})
+SELECT station_id, station_name, district, address, latitude, longitude, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY station_id ORDER BY changed_at) AS valid_to,
+       lead(changed_at) OVER (PARTITION BY station_id ORDER BY changed_at) IS NULL AS is_current
+FROM c
+"""
