@@ -14,7 +14,7 @@ from stationflow.functions.times import (
     parse_request_instant, strict_offset_instant, utc_date,
 )
 from stationflow.functions.keys import fingerprint64, instant_key_text, station_instant_key
-from stationflow.functions.jsonkinds import variant_kind
+from stationflow.functions.json_values import variant_kind
 
 __all__ = [
     "lenient_double", "lenient_long", "null_sentinel", "null_text_sentinel",
