@@ -38,10 +38,20 @@ def read_fact_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(table_schema(ddl)).parquet(path)
 
 
+def _by_day(facts: DataFrame, ts_col: str) -> DataFrame:
+    """Rows with their day column, range-partitioned on (day, time).
+
+    Each task then holds a contiguous slice of one or two days, so a day
+    partition gets a few large files rather than one per task, and a large
+    day is still written by several tasks.
+    """
+    n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_day(facts, ts_col).repartitionByRange(n, DAY_COLUMN, ts_col)
+
+
 def write_new_table(facts: DataFrame, path: str, ts_col: str, mode: str = "overwrite") -> None:
     """Store facts partitioned by UTC day of ``ts_col``."""
-    (with_day(facts, ts_col).repartition(DAY_COLUMN, ts_col)
-     .write.mode(mode).partitionBy(DAY_COLUMN).parquet(path))
+    _by_day(facts, ts_col).write.mode(mode).partitionBy(DAY_COLUMN).parquet(path)
 
 
 _DAY_IN_PATH = re.compile(rf"/{DAY_COLUMN}=(\d{{4}}-\d{{2}}-\d{{2}})/")
@@ -96,7 +106,7 @@ def append_rows(new_rows: DataFrame, path: str, ts_col: str) -> None:
 
 def overwrite_days(new_rows: DataFrame, path: str, ts_col: str) -> None:
     """Replace exactly the UTC days present in ``new_rows`` (nothing when empty)."""
-    (with_day(new_rows, ts_col).repartition(DAY_COLUMN, ts_col)
+    (_by_day(new_rows, ts_col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY_COLUMN).parquet(path))
 
