@@ -39,14 +39,13 @@ def read_fact_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def _by_day(facts: DataFrame, ts_col: str) -> DataFrame:
-    """Rows with their day column, range-partitioned on (day, time).
+    """Rows with their day column, rebalanced on the day for writing.
 
-    Each task then holds a contiguous slice of one or two days, so a day
-    partition gets a few large files rather than one per task, and a large
-    day is still written by several tasks.
+    The rebalance hint hash-partitions by day and lets adaptive execution
+    split a large day over several tasks and merge small ones, so each day
+    partition gets a few well-sized files instead of one file per task.
     """
-    n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_day(facts, ts_col).repartitionByRange(n, DAY_COLUMN, ts_col)
+    return with_day(facts, ts_col).hint("rebalance", DAY_COLUMN)
 
 
 def write_new_table(facts: DataFrame, path: str, ts_col: str, mode: str = "overwrite") -> None:
