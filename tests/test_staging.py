@@ -145,3 +145,12 @@ def test_quarantine_and_usable_split_successful_polls(spark, odd_dir, scratch):
     assert not (quarantined & set(usable_ids))
     assert quarantined | set(usable_ids) == {r.poll_id for r in polls.select("poll_id").collect()}
     assert set(usable.columns) == {"poll_id", "feed", "polled_at", "status", "payload"}
+
+
+def test_lenient_staging_equals_strict_where_nothing_is_flagged(spark, sf001):
+    from stationflow.plans import bike
+    strict = sorted((tuple(r) for r in bike.stg_bike_status(spark, sf001).collect()), key=repr)
+    lenient = bike.stg_bike_status_lenient(spark, sf001)
+    clean = sorted((tuple(r) for r in lenient.where("size(bad_fields) = 0").drop("bad_fields").collect()), key=repr)
+    assert lenient.where("size(bad_fields) > 0").count() == 0
+    assert clean == strict
