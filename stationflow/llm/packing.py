@@ -9,6 +9,7 @@ anew, the last of it into lengths that are powers of two and need no padding.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,6 +88,12 @@ class WordEncoder:
         return ids, per_text
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, so words stay known from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 def piece_sizes(n: int, capacity: int) -> list[int]:
     """Cut n tokens into whole sequences, then the largest exact shares of one, then a short end."""
     sizes = [capacity] * (n // capacity)
@@ -110,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = word_encoder(tokenizer.value)
         sequence = TaskContext.get().partitionId() << 32
         waiting: dict[int, list] = {}
         rows: list[tuple] = []
