@@ -38,8 +38,8 @@ def word_rule(word: str, verdict: str = "block") -> UrlRule:
     return UrlRule(word, rf"^[^/]*(?<![a-z0-9]){word}(?![a-z0-9])[^/]*(/|$)", (word,), verdict, False)
 
 
-# Words that mark sites of gambling and adult content.
-BLOCKED_HOST_WORDS = ("adult", "bet", "bets", "casino", "gambling", "lottery", "poker", "porn", "sex", "slots", "xxx")
+# Words that mark sites of adverts, gambling and adult content.
+BLOCKED_HOST_WORDS = ("ads", "adult", "bet", "bets", "casino", "gambling", "lottery", "poker", "porn", "sex", "slots", "xxx")
 DEFAULT_RULES = tuple(word_rule(word) for word in BLOCKED_HOST_WORDS)
 
 
