@@ -10,7 +10,8 @@ but probed by binary search in each candidate's sorted set.
 No list is expanded into all of its pairs:
 
 * documents with equal sets form one class, which its smallest id stands for;
-* each member of a list is compared with the list's first member, the hub;
+* each member of a list is compared with the list's first member, the hub, if
+  their sizes allow a link;
 * the Jaccard distance is a metric, so two members whose distances from the hub
   differ by more than the allowed distance can't link; neither need pairs be
   compared that hang together already.  Only the pairs left over are compared.
@@ -34,6 +35,10 @@ from stationflow.llm.text import Block, blocks, mix, range_hashes, windows, word
 
 # Shingles are counted in this many slots; the size of the counts doesn't grow with the corpus.
 COUNT_SLOTS = 1 << 20
+# Slots in which each set's shingles are counted, to tell most different sets apart without reading them.
+SHAPE_SLOTS = 256
+# Bits that tell where shared shingles lie; their number doesn't grow either.
+FILTER_BITS = 24
 
 
 def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,21 +68,27 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How many texts have a shingle in each slot, over all documents."""
+    part_slots = COUNT_SLOTS // 64
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNT_SLOTS, np.int64)
         for batch in batches:
             for block in blocks(batch.column(0)):
                 total += np.bincount(_slots(shingle_sets(block, size)[0]), minlength=COUNT_SLOTS)
-        slot = np.flatnonzero(total)
-        for a in range(0, len(slot), 1 << 16):
-            part = slot[a:a + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["slot", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(64)), pa.array([x.tobytes() for x in total.reshape(64, part_slots)])], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "counts"])
 
-    rows = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    counts = np.zeros(COUNT_SLOTS, np.int64)
-    table = rows.toArrow()
-    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
-    return counts
+    kind = "part long, counts binary"
+    counts = np.zeros((64, part_slots), np.int64)
+    for row in docs.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect():
+        counts[row["part"]] = np.frombuffer(row["counts"], np.int64)
+    return counts.ravel()
 
 
 def _needed(n: np.ndarray, percent: int) -> np.ndarray:
@@ -86,7 +97,7 @@ def _needed(n: np.ndarray, percent: int) -> np.ndarray:
 
 
 def short_list_keys(docs: DataFrame, size: int, percent: int, counts: Broadcast) -> DataFrame:
-    """(doc_id, n, low, high, keys): the set's size, its fingerprint and its rarest n - T + 1 shingles."""
+    """(doc_id, n, low, high, keys, shape): the set's size, its fingerprint, its rarest n - T + 1 shingles and its counts by slot."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = counts.value
         for batch in batches:
@@ -100,13 +111,42 @@ def short_list_keys(docs: DataFrame, size: int, percent: int, counts: Broadcast)
                 n_keys = np.where(n > 0, n - _needed(n, percent) + 1, 0)
                 keys = shingles[order][rank < n_keys[text]]
                 bounds = np.concatenate(([0], np.cumsum(n_keys))).astype(np.int32)
+                shape = np.bincount(text * SHAPE_SLOTS + (shingles & np.uint64(SHAPE_SLOTS - 1)).astype(np.int64), minlength=len(n) * SHAPE_SLOTS)
+                shape = np.minimum(shape, 65535).astype(np.uint16).reshape(len(n), SHAPE_SLOTS)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(block.first, len(n)), pa.array(n),
                     pa.array(add(shingles).view(np.int64)), pa.array(add(mix(shingles)).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.view(np.int64)))],
-                    ["doc_id", "n", "low", "high", "keys"])
+                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.view(np.int64))),
+                    pa.array([x.tobytes() for x in shape], pa.binary())], ["doc_id", "n", "low", "high", "keys", "shape"])
+
+    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n long, low long, high long, keys array<long>, shape binary")
+
+
+def _shared_keys(profiles: DataFrame) -> DataFrame:
+    """Rows (key, n, low, high, doc_id) of the keys that different sets have, and of few others.
+
+    Most shingles are unique.  A bit for each range of hashes says where shared
+    ones lie, so rows of the others aren't shuffled with all their columns.
+    """
+    shared = profiles.select("low", F.explode("keys").alias("key")).groupBy("key").agg(
+        F.min("low").alias("x"), F.max("low").alias("y")).where("x <> y")
+    slots = shared.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    bits = np.zeros(1 << FILTER_BITS, bool)
+    bits[slots] = True
+    known = profiles.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0)
+            key = keys.flatten().to_numpy()
+            row = np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy())
+            slot = (key.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            keep = np.flatnonzero((known.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
+            rest = pa.Table.from_batches([batch.select([1, 2, 3, 4])]).take(pa.array(row[keep])).combine_chunks()
+            for part in rest.add_column(0, "key", pa.array(key[keep])).to_batches():
+                yield part
 
-    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n long, low long, high long, keys array<long>")
+    return profiles.select("keys", "n", "low", "high", "doc_id").mapInArrow(select, "key long, n long, low long, high long, doc_id long")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -125,8 +165,32 @@ def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return chosen.mapInArrow(collect, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
 
 
-def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, both, either) for rows (a, b): sizes of the sets' intersection and union."""
+def _joined(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+    """(a, b, of_a, of_b): the value of both documents of each pair."""
+    of = lambda id_: table.select(F.col("doc_id").alias(id_), F.col(value).alias(f"of_{id_}"))
+    return pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "of_a", "of_b")
+
+
+def _may_link(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can still link: two sets share no more of a slot than the one that has less of it."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(len(batch), -1) for k in (2, 3))
+                full = (x == 65535).any(axis=1) | (y == 65535).any(axis=1)
+                both, total = np.minimum(x, y).sum(axis=1, dtype=np.int64), x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64)
+                yield batch.select([0, 1]).filter(pa.array(full | (100 * both >= percent * (total - both))))
+
+    shapes = profiles.select("doc_id", "shape").dropDuplicates(["doc_id"])
+    return _joined(pairs, shapes, "shape").mapInArrow(bound, "a long, b long")
+
+
+def _overlaps(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int, name: str) -> DataFrame:
+    """(a, b, both, either) of the pairs (a, b) that may link: sizes of the sets' intersection and union."""
+    pairs = stored(_may_link(pairs, profiles, percent), f"{name}-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(_sets(docs, stored(ids, f"{name}-ids"), size), f"{name}-sets")
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both, either = [], []
@@ -141,9 +205,7 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(both, pa.int64()), pa.array(either, pa.int64())],
                 ["a", "b", "both", "either"])
 
-    of = lambda id_, name: sets.select(F.col("doc_id").alias(id_), F.col("shingles").alias(name))
-    return pairs.join(of("b", "of_b"), "b").join(of("a", "of_a"), "a").select("a", "b", "of_a", "of_b").mapInArrow(
-        probe, "a long, b long, both long, either long")
+    return stored(_joined(pairs, sets, "shingles").mapInArrow(probe, "a long, b long, both long, either long"), f"{name}-overlaps")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -162,21 +224,20 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     spark = docs.sparkSession
     counts = spark.sparkContext.broadcast(shingle_counts(docs, size))
     profiles = stored(short_list_keys(docs, size, percent, counts), "shingle-profiles")
-    member = profiles.select("n", "low", "high", F.explode("keys").alias("key"), "doc_id")
-    lists = member.groupBy("key", "n", "low", "high").agg(F.min("doc_id").alias("doc"))
+    lists = _shared_keys(profiles).groupBy("key", "n", "low", "high").agg(F.min("doc_id").alias("doc"))
     hubs = lists.groupBy("key").agg(F.min(F.struct("n", "doc")).alias("hub"), F.count("*").alias("size")).where("size > 1")
     lists = stored(lists.join(hubs, "key").select("key", "doc", "n", F.col("hub.doc").alias("hub"), F.col("hub.n").alias("hub_n")),
                    "short-lists")
-    sets = stored(_sets(docs, lists.select(F.col("doc").alias("doc_id")).distinct(), size), "shingle-sets")
 
-    near = lists.where("doc <> hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
-    near = stored(_overlaps(near, sets), "hub-overlaps")
+    fits = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
+    near = lists.where("doc <> hub").where(fits.format("n", "hub_n")).select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
+    near = _overlaps(near, docs, profiles, size, percent, "hub")
     linked = F.expr(f"100 * both >= {percent} * either")
     first = near.where(linked).select("a", "b")
     joined = components(first, "first-components")
 
     placed = lists.join(near.select(F.col("a").alias("hub"), F.col("b").alias("doc"), (1 - F.col("both") / F.col("either")).alias("far")),
-                        ["hub", "doc"], "left").na.fill(0.0, ["far"])
+                        ["hub", "doc"], "left")
     placed = placed.join(joined.withColumnRenamed("id", "doc"), "doc", "left").select(
         "key", "doc", "n", "far", "hub", F.coalesce("component", "doc").alias("component"))
     placed = stored(placed, "placed-lists")
@@ -184,9 +245,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     placed = placed.where("doc <> hub").join(split, "key", "left_semi")
     x, y = placed.alias("x"), placed.alias("y")
     rest = x.join(y, F.expr(f"""x.key = y.key and x.doc < y.doc and x.component <> y.component
-        and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)
-        and abs(x.far - y.far) <= {1 - percent / 100} + 1e-9""")).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
-    second = stored(_overlaps(rest, sets), "other-overlaps").where(linked).select("a", "b")
+        and {fits.format("x.n", "y.n")}
+        and coalesce(abs(x.far - y.far) <= {1 - percent / 100} + 1e-9, true)""")).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+    second = _overlaps(rest, docs, profiles, size, percent, "other").where(linked).select("a", "b")
     joined = components(first.unionAll(second), "last-components")
 
     classes = profiles.where("n > 0").groupBy("n", "low", "high").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
