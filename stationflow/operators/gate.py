@@ -103,7 +103,7 @@ def quarantine_reasons(polls: DataFrame) -> DataFrame:
     Returns (poll_id, feed, polled_at, reason) with reason 'null_payload',
     'not_json' or 'no_version'.
     """
-    checked = with_version(distinct_polls(polls).where(F.col("status") == OK_STATUS))
+    checked = with_version(distinct_polls(polls.where(F.col("status") == OK_STATUS)))
     reason = (F.when(F.col("payload").isNull(), F.lit("null_payload"))
               .when(~F.col("json_ok"), F.lit("not_json"))
               .when(F.col("version").isNull(), F.lit("no_version")))
@@ -113,5 +113,5 @@ def quarantine_reasons(polls: DataFrame) -> DataFrame:
 
 def usable_polls(polls: DataFrame) -> DataFrame:
     """Successful polls with a usable body, passed on unchanged (all input columns)."""
-    checked = with_version(distinct_polls(polls).where(F.col("status") == OK_STATUS))
+    checked = with_version(distinct_polls(polls.where(F.col("status") == OK_STATUS)))
     return checked.where(F.col("version").isNotNull()).drop("json_ok", "version")

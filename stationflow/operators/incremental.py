@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow.operators.facts import with_day
-from stationflow.schemas import DAY_COLUMN
+from stationflow.schemas import DAY_COLUMN, STATION_KEYS
 
 
 def table_schema(ddl: str) -> StructType:
@@ -39,18 +39,26 @@ def read_fact_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def _by_day(facts: DataFrame, ts_col: str) -> DataFrame:
-    """Rows with their day column, rebalanced on the day for writing.
+    """Rows with their day column, rebalanced on the day and sorted by station for writing.
 
     The rebalance hint hash-partitions by day and lets adaptive execution
     split a large day over several tasks and merge small ones, so each day
     partition gets a few well-sized files instead of one file per task.
+    Within a file, rows lie by station and time, so a lookup of one station
+    reads few row groups.
     """
-    return with_day(facts, ts_col).hint("rebalance", DAY_COLUMN)
+    stations = [c for c in STATION_KEYS if c in facts.columns]
+    return with_day(facts, ts_col).hint("rebalance", DAY_COLUMN).sortWithinPartitions(DAY_COLUMN, *stations, ts_col)
 
 
 def write_new_table(facts: DataFrame, path: str, ts_col: str, mode: str = "overwrite") -> None:
-    """Store facts partitioned by UTC day of ``ts_col``."""
-    _by_day(facts, ts_col).write.mode(mode).partitionBy(DAY_COLUMN).parquet(path)
+    """Store facts partitioned by UTC day of ``ts_col``; overwriting replaces the whole table."""
+    _by_day(facts, ts_col).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(DAY_COLUMN).parquet(path)
+
+
+def rows_after(table: DataFrame, ts_col: str, mark: dt.datetime | None) -> DataFrame:
+    """What a load that started from ``mark`` has added: the timed rows after it."""
+    return newer_than(table, ts_col, mark)
 
 
 _DAY_IN_PATH = re.compile(rf"/{DAY_COLUMN}=(\d{{4}}-\d{{2}}-\d{{2}})/")

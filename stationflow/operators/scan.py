@@ -36,11 +36,17 @@ _OUTER = "_scan_outer"
 _SUMMARY = "_scan_summary"
 
 
-def _frame(direction: str) -> tuple[int, int]:
+def _ordered(cols: Sequence[str], direction: str) -> list[Column]:
+    """The order in which the wanted rows come first.
+
+    Looking at later rows reverses the order instead of the frame: Spark keeps
+    a running result for frames that start at the first row, but computes ones
+    that end at the last row anew for each row.
+    """
     if direction == "before":
-        return Window.unboundedPreceding, -1
+        return [F.col(c).asc_nulls_first() for c in cols]
     if direction == "after":
-        return 1, Window.unboundedFollowing
+        return [F.col(c).desc_nulls_last() for c in cols]
     raise ValueError(f"direction must be 'before' or 'after', not {direction!r}")
 
 
@@ -58,7 +64,7 @@ def running_extreme(df: DataFrame, value: Column | str, out: str, order_cols: Se
     value_col = F.col(value) if isinstance(value, str) else value
     spark = df.sparkSession
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    lo, hi = _frame(direction)
+    earlier = (Window.unboundedPreceding, -1)
     groups = list(group_cols)
     order = list(order_cols)
 
@@ -71,14 +77,14 @@ def running_extreme(df: DataFrame, value: Column | str, out: str, order_cols: Se
               .withColumn(_BUCKET, F.spark_partition_id())
               .checkpoint(eager=True))
 
-    inner_w = Window.partitionBy(_BUCKET, *groups).orderBy(*order).rowsBetween(lo, hi)
+    inner_w = Window.partitionBy(_BUCKET, *groups).orderBy(*_ordered(order, direction)).rowsBetween(*earlier)
     with_inner = ranged.withColumn(_INNER, fn("_scan_value").over(inner_w))
 
     summary_groups = [f"_scan_group{i}" for i in range(len(groups))]
     summary = (with_inner.groupBy(_BUCKET, *groups).agg(fn("_scan_value").alias(_SUMMARY))
                .toDF("_scan_sbucket", *summary_groups, _SUMMARY))
     outer_base = Window.partitionBy(*summary_groups) if groups else Window
-    outer_w = outer_base.orderBy("_scan_sbucket").rowsBetween(lo, hi)
+    outer_w = outer_base.orderBy(*_ordered(["_scan_sbucket"], direction)).rowsBetween(*earlier)
     summary = summary.select("_scan_sbucket", *summary_groups, fn(_SUMMARY).over(outer_w).alias(_OUTER))
 
     cond = [F.col(_BUCKET) == F.col("_scan_sbucket")] + \

@@ -27,7 +27,9 @@ def station_availability_hourly(spark: SparkSession, data_dir: str) -> DataFrame
     (readings with no bike) and full_share (readings with no free dock).
     """
     stg = Inputs(spark, data_dir).stg_bike.where(F.col("station_id").isNotNull() & F.col("api_request_at").isNotNull())
-    readings = stg.dropDuplicates(["station_id", "api_request_at"])
+    # Of differing captures of one instant, the one with fewer bikes counts.
+    readings = stg.groupBy("station_id", "api_request_at").agg(
+        F.min(F.struct("available_bikes", "empty_docks")).alias("r")).select("station_id", "api_request_at", "r.*")
     t = F.col("api_request_at")
     return (readings.groupBy("station_id", local_date(t).alias("day"), local_hour(t).alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"),

@@ -33,16 +33,17 @@ def bike_capture_archive(spark: SparkSession, data_dir: str, root: str | None =
 def archive_day_listing(spark: SparkSession, data_dir: str, feed: str | None = None,
                         day: dt.date | None = None, root: str | None = None) -> DataFrame:
     """(path, length) of every archived bike file of one feed and local day, as the daily
-    load sees them.  Archives the snapshots first; defaults to the feed and day of the
+    load sees them.  Archives that day's snapshots first; defaults to the feed and day of the
     earliest capture."""
     inp = Inputs(spark, data_dir)
     root = root or new_run_dir(spark, "bike_archive")
-    archive.write_archive(archive.bike_archive_manifest(inp.snapshots), root, "snapshot_id")
     if feed is None or day is None:
         first = inp.snapshots.agg(F.min_by(F.struct("feed", local_date(F.col("captured_at")).alias("d")),
                                            F.struct("captured_at", "snapshot_id")).alias("f")).first()["f"]
         feed = feed or first["feed"]
         day = day or first["d"]
+    wanted = inp.snapshots.where((F.col("feed") == feed) & (local_date(F.col("captured_at")) == F.lit(day)))
+    archive.write_archive(archive.bike_archive_manifest(wanted), root, "snapshot_id")
     return archive.list_day_files(spark, root, day, feed)
 
 
@@ -75,7 +76,7 @@ def land_snapshots(rows: DataFrame, table: str) -> None:
     except Exception as err:  # first landing: the table does not exist yet
         if "PATH_NOT_FOUND" not in str(err):
             raise
-    (rows.repartition("feed", "capture_date")
+    (rows.hint("rebalance", "feed", "capture_date")
      .select("snapshot_id", "captured_at", "payload", "feed", "capture_date")
      .write.mode("append").partitionBy("feed", "capture_date").parquet(table))
 
@@ -148,10 +149,7 @@ def load_bike_facts(stg_bike: DataFrame, target: str) -> tuple[DataFrame, dt.dat
     mark = incremental.high_water_mark(read_bike_target(spark, target), TS)
     new = facts.bike_fact_rows(incremental.newer_than(stg_bike, TS, mark))
     incremental.append_rows(new, target, TS)
-    stored = read_bike_target(spark, target)
-    if mark is not None:
-        stored = stored.where(F.col(TS) > F.lit(mark).cast("timestamp"))
-    return stored.select(*BIKE_FACT_COLUMNS), mark
+    return incremental.rows_after(read_bike_target(spark, target), TS, mark).select(*BIKE_FACT_COLUMNS), mark
 
 
 def fact_bike_status_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -206,7 +204,7 @@ def write_clustered(fact_rows: DataFrame, path: str, files_per_day: int | None =
     rows = facts.with_day(fact_rows, TS)
     (rows.repartitionByRange(n, DAY_COLUMN, "station_id_key")
      .sortWithinPartitions(DAY_COLUMN, "station_id_key", TS)
-     .write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy(DAY_COLUMN).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", 0).partitionBy(DAY_COLUMN).parquet(path))
 
 
 def clustered_fact_write(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -132,7 +132,7 @@ def write_dim_by_county(dim: DataFrame, path: str, files: int | None = None) ->
     n = files or int(dim.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (dim.repartitionByRange(n, "county_name", "town_name", "station_name")
      .sortWithinPartitions("county_name", "town_name", "station_name")
-     .write.mode("overwrite").partitionBy("county_name").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("county_name").parquet(path))
 
 
 def dim_weather_stations_by_county(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -161,10 +161,7 @@ def load_weather_facts(stg: DataFrame, target: str, key: str = "uuid") -> tuple[
     mark = incremental.high_water_mark(read_weather_target(spark, target), TS)
     new = facts.weather_fact_rows(incremental.newer_than(stg, TS, mark), key=key)
     incremental.append_rows(new, target, TS)
-    stored = read_weather_target(spark, target)
-    if mark is not None:
-        stored = stored.where(F.col(TS) > F.lit(mark).cast("timestamp"))
-    return stored.select(*WEATHER_FACT_COLUMNS), mark
+    return incremental.rows_after(read_weather_target(spark, target), TS, mark).select(*WEATHER_FACT_COLUMNS), mark
 
 
 def fact_weather_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -68,3 +68,5 @@ WEATHER_DIM_COLUMNS = ["station_id", "station_name", "county_name", "town_name",
 
 # Name of the day partition column of both fact tables (UTC date of the event time).
 DAY_COLUMN = "event_date"
+# Station columns of the fact tables, by which their files are sorted.
+STATION_KEYS = ("station_id_key", "weather_station_id_key")

@@ -65,18 +65,18 @@ def weather_archive_manifest(accepted_polls: DataFrame) -> DataFrame:
 
 
 def unique_paths(manifest: DataFrame, id_col: str) -> DataFrame:
-    """One row per archive path; two captures in the same second keep the greater id's text.
+    """The manifest's paths and texts; fails if two captures share a path.
 
-    Collisions are found on the narrow (path, id) columns; payloads are not
-    shuffled.  The table of colliding paths is normally empty or tiny, so
-    adaptive execution broadcasts it at run time.
+    Paths name a capture by feed, page and second, so two captures in one
+    second can't both be archived, and neither may get lost.  Collisions are
+    looked for in the narrow (path, id) columns; payloads are not shuffled.
     """
-    collisions = (manifest.groupBy("archive_path")
-                  .agg(F.count(F.lit(1)).alias("_n"), F.max(id_col).alias("_keep"))
-                  .where(F.col("_n") > 1).select(F.col("archive_path").alias("_path"), "_keep"))
-    joined = manifest.join(collisions, F.col("archive_path") == F.col("_path"), "left")
-    return joined.where(F.col("_keep").isNull() | (F.col(id_col) == F.col("_keep"))) \
-        .select("archive_path", "payload")
+    shared = (manifest.groupBy("archive_path").agg(F.min(id_col).alias("a"), F.max(id_col).alias("b"))
+              .where("a <> b").orderBy("archive_path").limit(3).collect())
+    if shared:
+        raise ValueError("captures of one feed, page and second share an archive path: "
+                         + "; ".join(f"{r['archive_path']} ({id_col} {r['a']} and {r['b']})" for r in shared))
+    return manifest.select("archive_path", "payload")
 
 
 def write_archive(manifest: DataFrame, root: str, id_col: str, skip_existing: bool = True) -> dict[str, int]:
@@ -148,11 +148,16 @@ def read_day_documents(spark: SparkSession, root: str, day: dt.date, feed: str |
 
 
 def read_day_ndjson(spark: SparkSession, root: str, day: dt.date, schema: str,
-                    zone: str = RAW_SUFFIX) -> DataFrame:
+                    zone: str = RAW_SUFFIX, missing_ok: bool = False) -> DataFrame:
     """One day's archived JSON lines under a fixed schema; a bad record fails the load.
 
-    Raises when the day has no files, so a load never runs on an empty day by accident.
+    Raises when the day has no files, so a load never runs on an empty day by
+    accident, unless ``missing_ok``.
     """
-    return (spark.read.schema(schema).option("mode", "FAILFAST").options(**_JSON_FILES)
-            .json(day_glob(root, day, None, zone))
-            .withColumn("source_path", relative_path(F.col("_metadata.file_path"))))
+    try:
+        lines = spark.read.schema(schema).option("mode", "FAILFAST").options(**_JSON_FILES).json(day_glob(root, day, None, zone))
+    except AnalysisException as err:
+        if _missing_path(err) and missing_ok:
+            return _empty(spark, schema).withColumn("source_path", F.lit(None).cast("string"))
+        raise
+    return (lines.withColumn("source_path", relative_path(F.col("_metadata.file_path"))))

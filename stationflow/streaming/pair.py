@@ -132,6 +132,8 @@ def flush(spark: SparkSession, state: str, out: str) -> None:
     remaining.select("poll_id", "feed", "polled_at", F.col("best_id").alias("snapshot_id"),
                      F.col("best_t").alias("captured_at")) \
         .write.mode("overwrite").parquet(f"{out.rstrip('/')}/{BATCH}=flush-{last}")
+    # A stream that goes on from here must not finalise them again.
+    _write(spark.createDataFrame([], OPEN_DDL), f"{state}/open", last)
 
 
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:
