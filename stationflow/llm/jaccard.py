@@ -171,23 +171,29 @@ def _joined(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "of_a", "of_b")
 
 
-def _may_link(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that can still link: two sets share no more of a slot than the one that has less of it."""
+def _bounds(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(a, b, most) of pairs (a, b): an upper bound of their similarity.
+
+    Two sets share no more of a slot than the one that has less of it.
+    """
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(len(batch), -1) for k in (2, 3))
                 full = (x == 65535).any(axis=1) | (y == 65535).any(axis=1)
                 both, total = np.minimum(x, y).sum(axis=1, dtype=np.int64), x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64)
-                yield batch.select([0, 1]).filter(pa.array(full | (100 * both >= percent * (total - both))))
+                most = np.where(full, 1.0, both / (total - both))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(most)], ["a", "b", "most"])
 
     shapes = profiles.select("doc_id", "shape").dropDuplicates(["doc_id"])
-    return _joined(pairs, shapes, "shape").mapInArrow(bound, "a long, b long")
+    return _joined(pairs, shapes, "shape").mapInArrow(bound, "a long, b long, most double")
 
 
 def _overlaps(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int, name: str) -> DataFrame:
-    """(a, b, both, either) of the pairs (a, b) that may link: sizes of the sets' intersection and union."""
-    pairs = stored(_may_link(pairs, profiles, percent), f"{name}-pairs")
+    """(a, b, most, both, either) of pairs (a, b): their similarity's upper bound and, if that allows a link, the
+    sizes of their sets' intersection and union."""
+    every = stored(_bounds(pairs, profiles), f"{name}-pairs")
+    pairs = every.where(F.col("most") >= percent / 100 - 1e-9).select("a", "b")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(_sets(docs, stored(ids, f"{name}-ids"), size), f"{name}-sets")
 
@@ -205,7 +211,8 @@ def _overlaps(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int,
                 [batch.column(0), batch.column(1), pa.array(both, pa.int64()), pa.array(either, pa.int64())],
                 ["a", "b", "both", "either"])
 
-    return stored(_joined(pairs, sets, "shingles").mapInArrow(probe, "a long, b long, both long, either long"), f"{name}-overlaps")
+    exact = stored(_joined(pairs, sets, "shingles").mapInArrow(probe, "a long, b long, both long, either long"), f"{name}-overlaps")
+    return every.join(exact, ["a", "b"], "left")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -236,17 +243,25 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     first = near.where(linked).select("a", "b")
     joined = components(first, "first-components")
 
-    placed = lists.join(near.select(F.col("a").alias("hub"), F.col("b").alias("doc"), (1 - F.col("both") / F.col("either")).alias("far")),
+    placed = lists.join(near.select(F.col("a").alias("hub"), F.col("b").alias("doc"), (1 - F.col("both") / F.col("either")).alias("far"), "most"),
                         ["hub", "doc"], "left")
+    # How far each member is from its hub, at least and at most.
+    placed = placed.withColumns({
+        "least_far": F.coalesce("far", 1 - F.least("most", F.least("n", "hub_n") / F.greatest("n", "hub_n"))),
+        "most_far": F.coalesce("far", F.lit(1.0))})
     placed = placed.join(joined.withColumnRenamed("id", "doc"), "doc", "left").select(
-        "key", "doc", "n", "far", "hub", F.coalesce("component", "doc").alias("component"))
+        "key", "doc", "n", "least_far", "most_far", "hub", F.coalesce("component", "doc").alias("component"))
     placed = stored(placed, "placed-lists")
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
+    # Lists with the same members give the same pairs, so one of them is enough.
+    members = placed.groupBy("key").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("doc")).alias("one"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("two"))
+    split = members.where("x <> y").groupBy("size", "one", "two").agg(F.min("key").alias("key")).select("key")
     placed = placed.where("doc <> hub").join(split, "key", "left_semi")
     x, y = placed.alias("x"), placed.alias("y")
     rest = x.join(y, F.expr(f"""x.key = y.key and x.doc < y.doc and x.component <> y.component
         and {fits.format("x.n", "y.n")}
-        and coalesce(abs(x.far - y.far) <= {1 - percent / 100} + 1e-9, true)""")).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+        and greatest(x.least_far - y.most_far, y.least_far - x.most_far) <= {1 - percent / 100} + 1e-9""")).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
     second = _overlaps(rest, docs, profiles, size, percent, "other").where(linked).select("a", "b")
     joined = components(first.unionAll(second), "last-components")
 

@@ -21,8 +21,10 @@ from stationflow.llm.text import ASCII_SPACE, Block, blocks, range_hashes
 
 # Ends of documents up to this length are not cut further.
 SHORT = 64
+# Texts are tokenized in blocks of about this size, as ids take far more memory than texts.
+BLOCK_BYTES = 1 << 20
 # A worker remembers the ids of so many different words at most.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 300_000
 
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -138,7 +140,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
                                               ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), BLOCK_BYTES):
                 names = batch.column(0).slice(block.first, len(block.offsets) - 1).to_pylist()
                 ids, counts = encoder.encode(block)
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
