@@ -227,7 +227,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             for block in blocks(batch.column(1)):
                 n = len(block.offsets) - 1
                 token, text = tokenize(block, vocabulary.value)
-                total = np.bincount(text, log_probabilities(network.value, token, contexts(token, text)), n)
+                total = np.bincount(text, log_probabilities(network.value, token, contexts(token, text)), n).astype(float)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, n), pa.array(np.bincount(text, minlength=n)), pa.array(total)],
                                                  ["doc_id", "n_words", "log_likelihood"])
 

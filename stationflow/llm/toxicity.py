@@ -222,7 +222,7 @@ def score_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
                     ["start", "end", "probability"])
                 bounds = np.searchsorted(found.text[at], np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, n), pa.array(score), pa.array(np.bincount(found.text, p, n)),
+                    [batch.column(0).slice(block.first, n), pa.array(score), pa.array(np.bincount(found.text, p, n).astype(float)),
                      pa.ListArray.from_arrays(pa.array(bounds), spans)],
                     ["doc_id", "score", "n_toxic_words", "spans"])
 
