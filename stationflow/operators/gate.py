@@ -61,11 +61,12 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
-def gate_decisions(polls: DataFrame, buckets: int | None = None) -> DataFrame:
+def gate_decisions(polls: DataFrame, buckets: int | None = None, starting: DataFrame | None = None) -> DataFrame:
     """One row per distinct poll: poll_id, feed, polled_at, version (NULL unless valid), outcome.
 
     Versions are extracted first and copies removed on the narrow key
-    columns, so payloads are never shuffled.
+    columns, so payloads are never shuffled.  ``starting`` (feed, version) holds
+    the last version of each feed from an earlier run; feeds without one start afresh.
     """
     checked = with_version(polls.select("poll_id", "feed", "polled_at", "status", "payload"))
     valid = (F.col("status") == OK_STATUS) & F.col("version").isNotNull()
@@ -76,6 +77,9 @@ def gate_decisions(polls: DataFrame, buckets: int | None = None) -> DataFrame:
     ))
     scanned = running_extreme(keyed, "version", "_prior", order_cols=["polled_at", "poll_id"],
                               group_cols=["feed"], agg="max", direction="before", buckets=buckets)
+    if starting is not None:
+        scanned = scanned.join(starting.select("feed", F.col("version").alias("_start")), "feed", "left") \
+            .withColumn("_prior", F.greatest("_prior", "_start"))
     outcome = (F.when(~F.col("_ok"), F.lit(FAILED))
                .when(F.col("version").isNull(), F.lit(INVALID))
                .when(F.col("_prior").isNull() | (F.col("version") > F.col("_prior")), F.lit(ACCEPTED))
