@@ -14,7 +14,11 @@ No list is expanded into all of its pairs:
   their sizes allow a link;
 * the Jaccard distance is a metric, so two members whose distances from the hub
   differ by more than the allowed distance can't link; neither need pairs be
-  compared that hang together already.  Only the pairs left over are compared.
+  compared that hang together already;
+* a pair is looked up at its rarest shared shingle, so at others only as far as
+  the shingles that come after them could still make a link;
+* in a few rounds, some more members of each list are compared with the rest,
+  which joins most of what hangs together.  Only the pairs left over are compared.
 
 The result is exact up to collisions of 64-bit shingle hashes.
 """
@@ -39,6 +43,8 @@ COUNT_SLOTS = 1 << 20
 SHAPE_SLOTS = 256
 # Bits that tell where shared shingles lie; their number doesn't grow either.
 FILTER_BITS = 24
+# Rounds in which members of a list are compared with the others, and members compared in each.
+PIVOT_ROUNDS, PIVOTS = 2, 4
 
 
 def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +129,9 @@ def short_list_keys(docs: DataFrame, size: int, percent: int, counts: Broadcast)
 
 
 def _shared_keys(profiles: DataFrame) -> DataFrame:
-    """Rows (key, n, low, high, doc_id) of the keys that different sets have, and of few others.
+    """Rows (key, room, n, low, high, doc_id) of the keys that different sets have, and of few others.
+
+    ``room``: the set's shingles from this key on, in order of rarity.
 
     Most shingles are unique.  A bit for each range of hashes says where shared
     ones lie, so rows of the others aren't shuffled with all their columns.
@@ -143,10 +151,12 @@ def _shared_keys(profiles: DataFrame) -> DataFrame:
             slot = (key.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             keep = np.flatnonzero((known.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
             rest = pa.Table.from_batches([batch.select([1, 2, 3, 4])]).take(pa.array(row[keep])).combine_chunks()
-            for part in rest.add_column(0, "key", pa.array(key[keep])).to_batches():
+            sizes = keys.value_lengths().to_numpy()
+            room = batch.column(1).to_numpy()[row] - np.arange(len(key)) + (np.cumsum(sizes) - sizes)[row]
+            for part in rest.add_column(0, "room", pa.array(room[keep])).add_column(0, "key", pa.array(key[keep])).to_batches():
                 yield part
 
-    return profiles.select("keys", "n", "low", "high", "doc_id").mapInArrow(select, "key long, n long, low long, high long, doc_id long")
+    return profiles.select("keys", "n", "low", "high", "doc_id").mapInArrow(select, "key long, room long, n long, low long, high long, doc_id long")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -215,6 +225,32 @@ def _overlaps(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int,
     return every.join(exact, ["a", "b"], "left")
 
 
+def _placed(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """List members with the component that each belongs to so far."""
+    return members.join(joined.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+
+
+def _split_lists(placed: DataFrame) -> DataFrame:
+    """The lists whose members don't all hang together; of lists with the same hub and members, one for all.
+
+    Members keep the most room that they have in any of these, so no pair is lost.
+    """
+    lists = placed.groupBy("key").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("doc", "hub")).alias("one"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("two"))
+    names = lists.where("x <> y").select("key", F.xxhash64("size", "one", "two").alias("name"))
+    return placed.join(names, "key").groupBy(F.col("name").alias("key"), "doc", "n", "least_far", "most_far", "component").agg(
+        F.max("room").alias("room"))
+
+
+def _pivots(placed: DataFrame, turn: int) -> DataFrame:
+    """Some members of each list that is still split: the least by a hash, so similar lists have mostly the same."""
+    member = F.struct(*(c for c in placed.columns if c != "key"))
+    least = [F.min_by(member, F.xxhash64("doc", F.lit(turn * PIVOTS + k))).alias(f"p{k}") for k in range(PIVOTS)]
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *least).where("low <> high")
+    return split.select("key", F.explode(F.array_distinct(F.array(*(f"p{k}" for k in range(PIVOTS))))).alias("p")).select("key", "p.*")
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that hang together through links of similar shingle sets.
 
@@ -231,39 +267,49 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     spark = docs.sparkSession
     counts = spark.sparkContext.broadcast(shingle_counts(docs, size))
     profiles = stored(short_list_keys(docs, size, percent, counts), "shingle-profiles")
-    lists = _shared_keys(profiles).groupBy("key", "n", "low", "high").agg(F.min("doc_id").alias("doc"))
-    hubs = lists.groupBy("key").agg(F.min(F.struct("n", "doc")).alias("hub"), F.count("*").alias("size")).where("size > 1")
-    lists = stored(lists.join(hubs, "key").select("key", "doc", "n", F.col("hub.doc").alias("hub"), F.col("hub.n").alias("hub_n")),
-                   "short-lists")
-
-    fits = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
-    near = lists.where("doc <> hub").where(fits.format("n", "hub_n")).select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
+    lists = _shared_keys(profiles).groupBy("key", "room", "n", "low", "high").agg(F.min("doc_id").alias("doc"))
+    hubs = lists.groupBy("key").agg(F.min(F.struct("n", "doc", "room")).alias("hub"), F.count("*").alias("size")).where("size > 1")
+    lists = stored(lists.join(hubs, "key").select(
+        "key", "doc", "n", "room", F.col("hub.doc").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.room").alias("hub_room")),
+        "short-lists")
+
+    # What two sets can still share from a key on must be enough for a link; that holds at the first key that they share.
+    fits = f"{100 + percent} * least({{0}}room, {{1}}room) >= {percent} * ({{0}}n + {{1}}n)"
+    near = lists.where("doc <> hub").where(fits.format("", "hub_")).select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
     near = _overlaps(near, docs, profiles, size, percent, "hub")
     linked = F.expr(f"100 * both >= {percent} * either")
-    first = near.where(linked).select("a", "b")
-    joined = components(first, "first-components")
+    links = near.where(linked).select("a", "b")
+    joined = components(links, "hub-components")
 
-    placed = lists.join(near.select(F.col("a").alias("hub"), F.col("b").alias("doc"), (1 - F.col("both") / F.col("either")).alias("far"), "most"),
-                        ["hub", "doc"], "left")
+    placed = lists.where("doc <> hub").join(
+        near.select(F.col("a").alias("hub"), F.col("b").alias("doc"), (1 - F.col("both") / F.col("either")).alias("far"), "most"),
+        ["hub", "doc"], "left")
     # How far each member is from its hub, at least and at most.
     placed = placed.withColumns({
         "least_far": F.coalesce("far", 1 - F.least("most", F.least("n", "hub_n") / F.greatest("n", "hub_n"))),
         "most_far": F.coalesce("far", F.lit(1.0))})
-    placed = placed.join(joined.withColumnRenamed("id", "doc"), "doc", "left").select(
-        "key", "doc", "n", "least_far", "most_far", "hub", F.coalesce("component", "doc").alias("component"))
-    placed = stored(placed, "placed-lists")
-    # Lists with the same members give the same pairs, so one of them is enough.
-    members = placed.groupBy("key").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("doc")).alias("one"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("two"))
-    split = members.where("x <> y").groupBy("size", "one", "two").agg(F.min("key").alias("key")).select("key")
-    placed = placed.where("doc <> hub").join(split, "key", "left_semi")
-    x, y = placed.alias("x"), placed.alias("y")
-    rest = x.join(y, F.expr(f"""x.key = y.key and x.doc < y.doc and x.component <> y.component
-        and {fits.format("x.n", "y.n")}
-        and greatest(x.least_far - y.most_far, y.least_far - x.most_far) <= {1 - percent / 100} + 1e-9""")).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
-    second = _overlaps(rest, docs, profiles, size, percent, "other").where(linked).select("a", "b")
-    joined = components(first.unionAll(second), "last-components")
+    placed = _placed(placed, joined).select("key", "doc", "n", "room", "least_far", "most_far", "hub", "component")
+    placed = stored(_split_lists(placed), "split-lists")
+
+    can_link = f"""x.key = y.key and x.component <> y.component and {fits.format("x.", "y.")}
+        and greatest(x.least_far - y.most_far, y.least_far - x.most_far) <= {1 - percent / 100} + 1e-9"""
+    pair = F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")
+    compared = None
+    for turn in range(PIVOT_ROUNDS + 1):
+        others = placed
+        if turn < PIVOT_ROUNDS:
+            others = _pivots(placed, turn)
+        else:
+            can_link += " and x.doc < y.doc"
+        pairs = placed.alias("x").join(others.alias("y"), F.expr(can_link)).select(*pair).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        found = _overlaps(pairs, docs, profiles, size, percent, f"round-{turn}")
+        compared = found.select("a", "b") if compared is None else compared.unionAll(found.select("a", "b"))
+        links = links.unionAll(found.where(linked).select("a", "b"))
+        joined = components(links, f"components-{turn}")
+        if turn < PIVOT_ROUNDS:
+            placed = stored(_placed(placed.drop("component"), joined), f"placed-{turn}")
 
     classes = profiles.where("n > 0").groupBy("n", "low", "high").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     classes = classes.join(joined, "id", "left").where("copies > 1 or component is not null").select(
