@@ -138,7 +138,8 @@ def _shared_keys(profiles: DataFrame) -> DataFrame:
     """
     shared = profiles.select("low", F.explode("keys").alias("key")).groupBy("key").agg(
         F.min("low").alias("x"), F.max("low").alias("y")).where("x <> y")
-    slots = shared.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    slots = shared.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("slot")).distinct()
+    slots = stored(slots, "shared-slots").toArrow()["slot"].to_numpy()
     bits = np.zeros(1 << FILTER_BITS, bool)
     bits[slots] = True
     known = profiles.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
