@@ -138,19 +138,21 @@ def _shared_keys(profiles: DataFrame) -> DataFrame:
     """
     shared = profiles.select("low", F.explode("keys").alias("key")).groupBy("key").agg(
         F.min("low").alias("x"), F.max("low").alias("y")).where("x <> y")
-    slots = shared.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("slot")).distinct()
-    slots = stored(slots, "shared-slots").toArrow()["slot"].to_numpy()
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    bits[slots] = True
-    known = profiles.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    masks = shared.groupBy(F.shiftright(slot, 6).alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("mask"))
+    masks = stored(masks, "shared-slots").toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[masks["at"].to_numpy()] = masks["mask"].to_numpy()
+    known = profiles.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0)
             key = keys.flatten().to_numpy()
             row = np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy())
-            slot = (key.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            keep = np.flatnonzero((known.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
+            slot = key.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+            keep = np.flatnonzero((known.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
             rest = pa.Table.from_batches([batch.select([1, 2, 3, 4])]).take(pa.array(row[keep])).combine_chunks()
             sizes = keys.value_lengths().to_numpy()
             room = batch.column(1).to_numpy()[row] - np.arange(len(key)) + (np.cumsum(sizes) - sizes)[row]
@@ -200,9 +202,11 @@ def _bounds(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     return _joined(pairs, shapes, "shape").mapInArrow(bound, "a long, b long, most double")
 
 
-def _overlaps(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int, name: str) -> DataFrame:
-    """(a, b, most, both, either) of pairs (a, b): their similarity's upper bound and, if that allows a link, the
-    sizes of their sets' intersection and union."""
+def _overlaps(
+    pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int, name: str,
+) -> tuple[DataFrame, DataFrame]:
+    """(a, b, most) of pairs (a, b), with an upper bound of their similarity, and (a, b, both, either) of those that this
+    lets link, with the sizes of their sets' intersection and union."""
     every = stored(_bounds(pairs, profiles), f"{name}-pairs")
     pairs = every.where(F.col("most") >= percent / 100 - 1e-9).select("a", "b")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -222,8 +226,7 @@ def _overlaps(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int,
                 [batch.column(0), batch.column(1), pa.array(both, pa.int64()), pa.array(either, pa.int64())],
                 ["a", "b", "both", "either"])
 
-    exact = stored(_joined(pairs, sets, "shingles").mapInArrow(probe, "a long, b long, both long, either long"), f"{name}-overlaps")
-    return every.join(exact, ["a", "b"], "left")
+    return every, stored(_joined(pairs, sets, "shingles").mapInArrow(probe, "a long, b long, both long, either long"), f"{name}-overlaps")
 
 
 def _placed(members: DataFrame, joined: DataFrame) -> DataFrame:
@@ -277,13 +280,12 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # What two sets can still share from a key on must be enough for a link; that holds at the first key that they share.
     fits = f"{100 + percent} * least({{0}}room, {{1}}room) >= {percent} * ({{0}}n + {{1}}n)"
     near = lists.where("doc <> hub").where(fits.format("", "hub_")).select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
-    near = _overlaps(near, docs, profiles, size, percent, "hub")
+    near, exact = _overlaps(near, docs, profiles, size, percent, "hub")
     linked = F.expr(f"100 * both >= {percent} * either")
-    links = near.where(linked).select("a", "b")
-    joined = components(links, "hub-components")
+    joined = components(exact.where(linked).select("a", "b"), "hub-components")
 
     placed = lists.where("doc <> hub").join(
-        near.select(F.col("a").alias("hub"), F.col("b").alias("doc"), (1 - F.col("both") / F.col("either")).alias("far"), "most"),
+        near.join(exact, ["a", "b"], "left").select(F.col("a").alias("hub"), F.col("b").alias("doc"), (1 - F.col("both") / F.col("either")).alias("far"), "most"),
         ["hub", "doc"], "left")
     # How far each member is from its hub, at least and at most.
     placed = placed.withColumns({
@@ -305,10 +307,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         pairs = placed.alias("x").join(others.alias("y"), F.expr(can_link)).select(*pair).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        found = _overlaps(pairs, docs, profiles, size, percent, f"round-{turn}")
+        found, exact = _overlaps(pairs, docs, profiles, size, percent, f"round-{turn}")
         compared = found.select("a", "b") if compared is None else compared.unionAll(found.select("a", "b"))
-        links = links.unionAll(found.where(linked).select("a", "b"))
-        joined = components(links, f"components-{turn}")
+        joined = components(joined.unionAll(exact.where(linked).select("a", "b")), f"components-{turn}")
         if turn < PIVOT_ROUNDS:
             placed = stored(_placed(placed.drop("component"), joined), f"placed-{turn}")
 
