@@ -4,7 +4,9 @@ The network predicts each word from the words before and after it; a document's
 score is the sum of these conditional log-probabilities.  Words are tokens of a
 fixed number: the most frequent ones in the whole corpus have their own, the
 others share the rest by hash.  A token's probability is that of its group times
-its own within the group, so no step looks at all tokens.
+its own within the group, so no step looks at all tokens.  A word that shares a
+token also has its share of the token's occurrences, from the counts of all words;
+words that were never counted together have the share of a single occurrence.
 
 Every task trains a copy of the network on its part of the corpus, and the copies
 are averaged by the words that they saw; what moves is the size of the network.
@@ -21,11 +23,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.tables import stored
 from stationflow.llm.text import ASCII_NON_WORD, Block, blocks, range_hashes, words
 
 GROUPS = 32
 TOKENS = GROUPS * GROUPS
-# Tokens shared by the words that have none of their own.
+# Tokens shared by the words that have none of their own; a power of two.
 SHARED = 128
 HIDDEN = 16
 # Where the words that predict a word stand.
@@ -34,11 +37,16 @@ STEP_WORDS = 8192
 
 
 class Vocabulary(NamedTuple):
-    """Hashes of the words with a token of their own, ascending, their tokens, and each token's share of the corpus."""
+    """Hashes of the words with a token of their own, ascending, their tokens, and each token's share of the corpus.
+
+    ``pooled`` has the occurrences of each shared token's words, one more for
+    words never counted; 1 for other tokens.
+    """
 
     hashes: np.ndarray
     tokens: np.ndarray
     share: np.ndarray
+    pooled: np.ndarray
 
 
 class Network(NamedTuple):
@@ -63,30 +71,38 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Tokens by frequency; the sums of the rarer words come from the corpus too."""
-    counts = count_words(docs)
+def build_vocabulary(counts: DataFrame) -> Vocabulary:
+    """Tokens by frequency, from the counts of all words."""
     own = TOKENS - SHARED
     top = counts.orderBy(F.desc("n"), "word").limit(own).toArrow()
-    hashes = top["word"].to_numpy().view(np.uint64)
-    share = np.ones(TOKENS)
+    hashes, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     # Deal frequent tokens over all groups, so groups weigh about the same.
     spread = np.arange(TOKENS).reshape(GROUPS, GROUPS).T.ravel()
-    share[spread[:len(hashes)]] += top["n"].to_numpy()
+    share = np.ones(TOKENS)
+    share[spread[:len(hashes)]] += n
+    sums = counts.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("place")).agg(F.sum("n").alias("n")).toArrow()
+    pooled = np.ones(TOKENS)
+    pooled[spread[own:][sums["place"].to_numpy()]] += sums["n"].to_numpy()
+    np.subtract.at(pooled, _shared_token(hashes), n)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], spread[:own][order] if len(hashes) == own else spread[:len(hashes)][order], share / share.sum())
+    return Vocabulary(hashes[order], spread[:len(hashes)][order], share / share.sum(), pooled)
 
 
-def tokenize(block: Block, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The token of each word of a block, and the word's text."""
+def _shared_token(hashes: np.ndarray) -> np.ndarray:
+    shared = np.arange(TOKENS).reshape(GROUPS, GROUPS).T.ravel()[TOKENS - SHARED:]
+    return shared[(hashes % np.uint64(SHARED)).astype(np.int64)]
+
+
+def tokenize(block: Block, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The token of each word of a block, the word's text, its hash, and whether it shares its token."""
     found = words(block, ASCII_NON_WORD)
     (hashes,) = range_hashes(block.data, found.start, found.end)
-    shared = np.arange(TOKENS).reshape(GROUPS, GROUPS).T.ravel()[TOKENS - SHARED:]
-    token = shared[(hashes % np.uint64(SHARED)).astype(np.int64)]
+    token, sharing = _shared_token(hashes), np.ones(len(hashes), bool)
     if len(vocabulary.hashes):
         at = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
-        token = np.where(vocabulary.hashes[at] == hashes, vocabulary.tokens[at], token)
-    return token, found.text
+        sharing = vocabulary.hashes[at] != hashes
+        token = np.where(sharing, token, vocabulary.tokens[at])
+    return token, found.text, hashes, sharing
 
 
 def contexts(token: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -186,7 +202,7 @@ def fit(docs: DataFrame, vocabulary: Broadcast) -> Network:
         net, seen = new_network(vocabulary.value.share), 0
         for batch in batches:
             for block in blocks(batch.column(0)):
-                token, text = tokenize(block, vocabulary.value)
+                token, text, _, _ = tokenize(block, vocabulary.value)
                 train_on(net, token, contexts(token, text))
                 seen += len(token)
         if seen:
@@ -219,17 +235,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts have no words, the sum 0 and a null mean.
     """
     context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(build_vocabulary(docs))
+    counts = stored(count_words(docs), "word-counts")
+    vocabulary = context.broadcast(build_vocabulary(counts))
     network = context.broadcast(fit(docs, vocabulary))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 n = len(block.offsets) - 1
-                token, text = tokenize(block, vocabulary.value)
-                total = np.bincount(text, log_probabilities(network.value, token, contexts(token, text)), n).astype(float)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, n), pa.array(np.bincount(text, minlength=n)), pa.array(total)],
-                                                 ["doc_id", "n_words", "log_likelihood"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
+                token, text, hashes, sharing = tokenize(block, vocabulary.value)
+                each = log_probabilities(network.value, token, contexts(token, text)) - np.log(vocabulary.value.pooled)[token]
+                ends = np.concatenate(([0], np.cumsum(np.bincount(text[sharing], minlength=n))))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, n), pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(text, each, n).astype(float)),
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[sharing].view(np.int64)))],
+                    ["doc_id", "n_words", "log_likelihood", "sharing"])
+
+    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_words long, log_likelihood double, sharing array<long>")
+    # Stored, so each row keeps its number.
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "token-scores")
+    # A word counted once adds log 1, as does one never counted.
+    shares = scored.select("row", F.explode("sharing").alias("word")).join(counts.where("n > 1"), "word")
+    shares = shares.groupBy("row").agg(F.sum(F.log("n")).alias("shares"))
+    scored = scored.drop("sharing").join(shares, "row", "left").select(
+        "doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("shares", F.lit(0.0))).alias("log_likelihood"))
     return scored.withColumn("mean_log_likelihood", F.expr("try_divide(log_likelihood, n_words)"))
