@@ -72,7 +72,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Tokens by frequency, from the counts of all words."""
+    """Tokens by frequency, and all tokens' shares, from the counts of all words."""
     own = TOKENS - SHARED
     top = counts.orderBy(F.desc("n"), "word").limit(own).toArrow()
     hashes, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
@@ -84,6 +84,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     pooled = np.ones(TOKENS)
     pooled[spread[own:][sums["place"].to_numpy()]] += sums["n"].to_numpy()
     np.subtract.at(pooled, _shared_token(hashes), n)
+    share += pooled - 1
     order = np.argsort(hashes)
     return Vocabulary(hashes[order], spread[:len(hashes)][order], share / share.sum(), pooled)
 
