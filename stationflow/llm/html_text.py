@@ -31,14 +31,18 @@ MOSTLY = 0.8
 # Texts of so many characters are modelled at once.
 PAGES_CHARS = 1 << 22
 
-_HIDDEN = "script|style|head|title|noscript|template|svg|textarea|select|iframe|math|object|canvas"
+_HIDDEN = "script|style|title|noscript|template|svg|textarea|select|iframe|annotation|annotation-xml|object|canvas"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})(?=[\s/>])[^>]*>(?:.*?</\1(?=[\s/>])[^>]*(?:>|\Z)|.*\Z)|<[!?][^>]*(?:>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<({_HIDDEN})(?=[\s/>])[^>]*>(?:.*?</\1(?=[\s/>])[^>]*(?:>|\Z)|.*\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.DOTALL | re.IGNORECASE)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
-                    "time tt u var wbr input".split())
-_SPACE = frozenset(("br",))
-_VOID = frozenset("area base col embed hr link meta param source track".split())
+                    "time tt u var wbr input "
+                    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+                    "msqrt mstyle msub msubsup msup mtable mtext munder munderover none semantics".split())
+_SPACE = frozenset(("br", "mtr", "mtd"))
+# A head holds only hidden and void elements; anything else in it belongs to the body already, as its end tag may be left out.
+_VOID = frozenset("area base col embed head hr link meta param source track".split())
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile("[a-z]+")
 
