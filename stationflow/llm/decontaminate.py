@@ -6,6 +6,8 @@ joined by their hashes; a document holds a question if it has enough of the
 question's windows and fills its slots consistently, each value of the question
 always with the same value.  Windows of plain lower-cased words with number
 slots are matched beside, so changed capitals or punctuation don't hide a copy.
+Questions that are too short or have too many numbers for such windows are
+matched word by word, with their own numbers.
 """
 
 from __future__ import annotations
@@ -39,11 +41,14 @@ def _hash_of(word: str) -> int:
 _UNIT_HASHES = np.sort(np.array([_hash_of(u) for u in UNITS], np.uint64))
 
 
-def template_windows(block: Block, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For either form (0: typed slots, 1: number slots only): window hashes, their texts, and slot values [window, word].
+def template_windows(block: Block, size: int, lengths: list[int] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each form (0: typed slots, 1: number slots only): window hashes, their texts, and slot values [window, word].
 
     Values are hashes of the words in slots, 0 for other words.  Windows in
-    which less than half of the words are literal are left out.
+    which less than half of the words are literal are left out.  Form 1 + n has
+    windows of n words without slots: for each n of ``lengths`` those of all
+    texts; without ``lengths``, those of texts that have no other window, as
+    long as the text is but ``size`` at most.
     """
     found = words(block, ASCII_NON_WORD)
     if not len(found.start):
@@ -64,6 +69,8 @@ def template_windows(block: Block, size: int) -> Iterator[tuple[int, np.ndarray,
     name = inside & (head >= 65) & (head <= 90) & ~((second >= 65) & (second <= 90))
     at = np.minimum(np.searchsorted(_UNIT_HASHES, value), len(_UNIT_HASHES) - 1)
     unit = same_text & np.concatenate(([False], number[:-1])) & (_UNIT_HASHES[at] == value)
+    n_words = np.bincount(found.text, minlength=len(block.offsets) - 1)
+    bare = np.ones(len(n_words), bool)
     for form, slot in enumerate((np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0)),
                                  np.where(number, _NUMBER, np.uint64(0)))):
         hashes, first = windows(np.where(slot > 0, slot, value) + np.uint64(form), found.text, size)
@@ -71,17 +78,24 @@ def template_windows(block: Block, size: int) -> Iterator[tuple[int, np.ndarray,
         n_slots = np.concatenate(([0], np.cumsum(slot > 0)))
         keep = 2 * (n_slots[first + size] - n_slots[first]) <= size if len(first) else np.zeros(0, bool)
         hashes, first = hashes[keep], first[keep]
+        bare[found.text[first]] = False
         yield form, hashes, found.text[first], filled[first[:, None] + np.arange(size)]
+    for length in range(1, size + 1) if lengths is None else lengths:
+        hashes, first = windows(value + np.uint64(2), found.text, length)
+        if lengths is None:
+            keep = (bare & (np.minimum(n_words, size) == length))[found.text[first]]
+            hashes, first = hashes[keep], first[keep]
+        yield 1 + length, hashes, found.text[first], np.zeros((len(first), size), np.uint64)
 
 
-def _window_rows(texts: DataFrame, size: int, known: object = None) -> DataFrame:
+def _window_rows(texts: DataFrame, size: int, known: object = None, lengths: list[int] | None = None) -> DataFrame:
     """(id, form, window, position, values) of the texts' windows; with ``known`` only those it may hold."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if known is None else known.value
         for batch in batches:
             ids = batch.column(0)
             for block in blocks(batch.column(1)):
-                for form, hashes, text, values in template_windows(block, size):
+                for form, hashes, text, values in template_windows(block, size, lengths):
                     position = np.arange(len(text)) - np.searchsorted(text, text)
                     if bits is not None:
                         slot = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
@@ -104,8 +118,9 @@ def find_leaks(docs: DataFrame, questions: DataFrame, size: int = 5, least: floa
     per pair with doc_id, item_id, coverage (share of the question's windows of
     ``size`` words found in the document, ``least`` at least) and consistency
     (share of slots filled with their value's usual counterpart, ``consistent``
-    at least).  Null and empty texts, and questions shorter than a window,
-    match nothing; repeated rows count once.
+    at least).  A question shorter than a window, or with too many numbers in
+    every window, must be found whole, with its own numbers.  Null and empty
+    texts match nothing; repeated rows count once.
     """
     spark = docs.sparkSession
     asked = stored(_window_rows(questions.select("item_id", "text"), size), "question-windows")
@@ -113,14 +128,16 @@ def find_leaks(docs: DataFrame, questions: DataFrame, size: int = 5, least: floa
     bits = np.zeros(1 << FILTER_BITS, bool)
     bits[used] = True
     known = spark.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+    lengths = sorted(row["form"] - 1 for row in asked.where("form > 1").select("form").distinct().collect())
     sizes = asked.groupBy("id", "form").agg(F.countDistinct("window").alias("n"))
     asked = asked.dropDuplicates(["id", "form", "window"]).select(F.col("id").alias("item_id"), "form", "window", F.col("slots").alias("asked"))
-    held = _window_rows(docs.select("doc_id", "text"), size, known).select(F.col("id").alias("doc_id"), "form", "window", "slots")
+    held = _window_rows(docs.select("doc_id", "text"), size, known, lengths).select(F.col("id").alias("doc_id"), "form", "window", "slots")
     found = stored(held.join(asked, ["form", "window"]), "shared-windows")
 
     pair = ["doc_id", "item_id", "form"]
     coverage = found.groupBy(*pair, "window").count().groupBy(*pair).agg(F.count("*").alias("shared"))
-    coverage = coverage.join(sizes.withColumnRenamed("id", "item_id"), ["item_id", "form"]).where(F.col("shared") >= least * F.col("n"))
+    coverage = coverage.join(sizes.withColumnRenamed("id", "item_id"), ["item_id", "form"]).where(
+        F.col("shared") >= F.when(F.col("form") > 1, 1.0).otherwise(least) * F.col("n"))
     filled = found.select(*pair, F.explode(F.arrays_zip("asked", "slots")).alias("slot")).where("slot.asked <> 0")
     filled = filled.groupBy(*pair, "slot.asked", "slot.slots").agg(F.count("*").alias("times"))
     usual = filled.groupBy(*pair, "asked").agg(F.max("times").alias("most"), F.sum("times").alias("all"))
