@@ -34,10 +34,10 @@ def _pieces(payload: memoryview, limit: int) -> Iterator[memoryview]:
         end = min(start + limit, size)
         while end < size and payload[end] & 0xC0 == 0x80:
             end -= 1
-        found = bytes(payload[start:end]).find(_BREAK)
+        # Empty lines stand before and after each piece, and with them it may not look like a boundary either.
+        found = b"".join((b"\r\n\r\n", payload[start:end], b"\r\n\r\n")).find(_BREAK)
         if found >= 0:
-            end = start + found + 6
-        # Neither may a piece's end and the line break after it look like a boundary.
+            end = start + found + 2
         yield payload[start:end]
         start = end
         if start >= size:
@@ -155,11 +155,14 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     """What the archives hold of each page, with sizes and digests taken from the payloads themselves.
 
     Returns page_id, payload_bytes, payload_digest, record_type and refers_to.
-    Rows that were equal in page and payload are one row.
+    Rows that were equal in page and payload are one row.  Fails if a payload
+    doesn't fit the digest stored with it.
     """
     records = read_records(spark, path)
+    found = F.sha2("piece", 256)
+    damaged = F.raise_error(F.concat("record_id", F.lit(": payload is damaged")))
     whole = records.where("kind = 'response' and number is null").select(
-        "record_id", F.octet_length("piece").cast("long").alias("size"), F.sha2("piece", 256).alias("digest"))
+        "record_id", F.octet_length("piece").cast("long").alias("size"), F.when(found == F.col("digest"), found).otherwise(damaged).alias("digest"))
     responses = whole.unionAll(_whole_payloads(records.where("number is not null"))).distinct()
     revisits = records.where("kind = 'revisit'").select("record_id", "refers_to").distinct()
     page = lambda name: F.split(name, ":")[2].try_cast("long")
