@@ -17,83 +17,21 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from stationflow.llm.text import ASCII_SPACE, Block, blocks, range_hashes
+from stationflow.llm.byte_tokens import ByteTokenizer
+from stationflow.llm.text import blocks
 
 # Ends of documents up to this length are not cut further.
 SHORT = 64
 # Texts are tokenized in blocks of about this size, as ids take far more memory than texts.
 BLOCK_BYTES = 1 << 20
-# A worker remembers the ids of so many different words at most.
-MOST_WORDS = 300_000
 
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class WordEncoder:
-    """Token ids of whole texts, with each word encoded once.
-
-    Byte-level pair encoding never joins what stands before white space with the
-    white space, so texts fall into independent parts: white space and the word
-    after it.
-    """
-
-    def __init__(self, tokenizer_json: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.first = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        new = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        self.place.update(zip(hashes, range(len(self.first) - 1, len(self.first) - 1 + len(hashes)), strict=True))
-        self.first = np.concatenate((self.first, self.first[-1] + np.cumsum([len(x) for x in new])))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for x in new for i in x), np.uint32)))
-
-    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a block's texts in turn, and how many each text has."""
-        data, n_texts = block.data, len(block.offsets) - 1
-        if not len(data):
-            return np.zeros(0, np.uint32), np.zeros(n_texts, np.int64)
-        space = ASCII_SPACE[data]
-        back = lambda k: np.concatenate((np.zeros(k, np.uint8), data[:-k]))[:len(data)]
-        one, two = back(1), back(2)
-        # Last bytes of white space outside ASCII, which may join with a space after it.
-        wide = np.isin(data, [0x85, 0xA0]) & (one == 0xC2)
-        wide |= (one == 0x80) & (((two == 0xE2) & ((data <= 0x8A) | np.isin(data, [0xA8, 0xA9, 0xAF])) & (data >= 0x80)) | ((two == 0xE3) & (data == 0x80)))
-        wide |= ((two == 0xE2) & (one == 0x81) & (data == 0x9F)) | ((two == 0xE1) & (one == 0x9A) & (data == 0x80))
-        begins = space.copy()
-        begins[1:] &= ~(space | wide)[:-1]
-        begins[block.offsets[:-1][np.diff(block.offsets) > 0]] = True
-        start = np.flatnonzero(begins)
-        end = np.append(start[1:], len(data))
-        (hashes,) = range_hashes(data, start, end, fold_case=False)
-        distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self.place) > MOST_WORDS:
-            self._forget()
-        unknown = [k for k, key in enumerate(keys) if key not in self.place]
-        if unknown:
-            raw = data.tobytes()
-            self._learn([keys[k] for k in unknown], [raw[start[at[k]]:end[at[k]]].decode() for k in unknown])
-        word = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))[which]
-        size = self.first[word + 1] - self.first[word]
-        ends = np.cumsum(size)
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[word] - ends + size, size)]
-        per_text = np.bincount(np.searchsorted(block.offsets, start, "right") - 1, size, n_texts).astype(np.int64)
-        return ids, per_text
-
-
 @functools.lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder for all tasks of a worker, so words stay known from task to task."""
-    return WordEncoder(tokenizer_json)
+def byte_tokenizer(tokenizer_json: str) -> ByteTokenizer:
+    """One tokenizer for all tasks of a worker."""
+    return ByteTokenizer(tokenizer_json)
 
 
 def piece_sizes(n: int, capacity: int) -> list[int]:
@@ -119,7 +57,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer.value)
+        encoder = byte_tokenizer(tokenizer.value)
         sequence = TaskContext.get().partitionId() << 32
         waiting: dict[int, list] = {}
         rows: list[tuple] = []
@@ -141,21 +79,18 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
 
         for batch in batches:
             for block in blocks(batch.column(1), BLOCK_BYTES):
-                names = batch.column(0).slice(block.first, len(block.offsets) - 1).to_pylist()
-                ids, counts = encoder.encode(block)
-                ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
-                at = 0
-                for name, total in zip(names, (counts + 1).tolist(), strict=True):
-                    start = 0
+                names, texts = (batch.column(c).slice(block.first, len(block.offsets) - 1).to_pylist() for c in (0, 1))
+                for name, text in zip(names, texts, strict=True):
+                    ids = np.append(encoder.encode(text or ""), end_id).astype("<u4")
+                    start, total = 0, len(ids)
                     for size in piece_sizes(total, capacity):
                         k = capacity // size
                         group = waiting.setdefault(k, [])
-                        # A piece that waits must not keep its whole block in memory.
-                        group.append((name, start, ids[at + start:at + start + size].copy(), total))
+                        # A piece that waits must not keep its whole document in memory.
+                        group.append((name, start, ids[start:start + size].copy(), total))
                         if len(group) == k:
                             place(waiting.pop(k))
                         start += size
-                    at += total
                 yield flush()
 
         rest = [piece for k in sorted(waiting) for piece in waiting[k]]

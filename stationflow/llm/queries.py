@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm import (
-    decontaminate, html_text, jaccard, nearest, packing, pseudo_likelihood, secret_scan, toxicity, url_rules, warc,
+    alignment, decontaminate, html_text, jaccard, merkle, nearest, packing, personal_data, pseudo_likelihood, secret_scan, toxicity,
+    url_rules, warc,
 )
+from stationflow.llm.tables import stored
 from stationflow.session import new_run_dir
 from stationflow.sources.tables import read_table
 
@@ -114,3 +116,44 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *(of_kind(kind).alias(f"n_{kind}") for kind in basic),
         F.sha2(secret_scan.spans_text(F.filter("secrets", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
         secret_scan.spans_text(F.col("secrets")).alias("spans"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents by language, with a drill: a seventh of the rows is tampered with and must not verify.
+
+    Tampering adds 1 to n_chars, so rows without n_chars stay as they are.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    leaf = lambda n_chars: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    drilled = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select(F.col("lang").alias("group_name"), F.col("doc_id").alias("row_id"), leaf(F.col("n_chars")).alias("leaf"),
+                       F.when(drilled, leaf(F.col("n_chars").cast("long") + 1)).alias("tampered"))
+    versions = merkle.copied_nodes(F.coalesce("tampered", "leaf"), F.col("steps"))
+    return merkle.build_manifest(rows).select(
+        F.col("row_id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(merkle.proof(F.col("steps")), 256).alias("proof_sha256"),
+        F.element_at(versions, -1).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document: counts by kind, all spans, and a digest of the exact kinds' spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    exact = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(of_kind, personal_data.BASE_KINDS), F.sha2(secret_scan.spans_text(exact), 256).alias("base_sha256"),
+                        secret_scan.spans_text(F.col("spans")).alias("spans"))
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The piece tokenizer's model, from ``folder`` or the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's byte-level tokens with its piece tokens and rate the links by the whole corpus."""
+    definition, model = tokenizer_json(), piece_model()
+    aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"), definition, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    kept = stored(aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned-documents")
+    return alignment.score_links(kept, alignment.vocabulary_size(model)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
