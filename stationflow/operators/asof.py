@@ -40,3 +40,19 @@ def first_at_or_after(left: DataFrame, left_id: str, left_time: str,
     return joined.select(*left.columns,
                          F.when(within, F.col("_next.id")).alias("match_id"),
                          F.when(within, F.col("_next.t")).alias("match_time"))
+
+
+def latest_at_or_before(asked: DataFrame, known: DataFrame, key: str, time: str) -> DataFrame:
+    """For every distinct (key, time) of ``asked``, the latest row of ``known`` with that key at or before the time.
+
+    ``known`` has one row per key and time.  Returns key, time and ``latest``, a struct of
+    ``known``'s time and other columns, NULL where there is none.  Rows without key or time are
+    left out.  Keys of any size are spread over many tasks.
+    """
+    timed = lambda df: df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    values = F.struct(time, *(c for c in known.columns if c not in (key, time)))
+    rows = timed(known).select(key, time, F.lit(0).alias("_asks"), values.alias("_row"))
+    questions = timed(asked).select(key, time).distinct().select(key, time, F.lit(1).alias("_asks"), F.lit(None).cast(rows.schema["_row"].dataType).alias("_row"))
+    # At equal times known rows sort first, so "before" includes equal instants.
+    found = running_extreme(rows.unionByName(questions), "_row", "latest", order_cols=[time, "_asks"], group_cols=[key], agg="max", direction="before")
+    return found.where("_asks = 1").select(key, time, "latest")

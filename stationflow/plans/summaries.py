@@ -37,22 +37,34 @@ def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("rain").alias("rainfall"), F.max("wind").alias("max_wind_speed"))
 
 
-def bike_flow_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes taken from and returned to each station per hour, from the changes between its readings.
+def bike_readings(stg_bike: DataFrame, *more: str) -> DataFrame:
+    """One reading per station and instant: station_id, api_request_at, available_bikes and ``more`` staged columns.
+
+    Of several captures of one instant the last one stored counts.
+    """
+    known = stg_bike.where("station_id is not null and api_request_at is not null and available_bikes is not null")
+    last = F.max(F.struct("snapshot_id", "available_bikes", *more)).alias("last")
+    return known.groupBy("station_id", "api_request_at").agg(last).select(
+        "station_id", "api_request_at", *(f"last.{c}" for c in ("available_bikes", *more)))
+
 
-    Each reading is compared with the station's preceding one, however old.
-    Of several captures of one instant the last one stored counts.  Bikes that
-    left and came back between two readings stay unseen, so both sums are
-    lower bounds.
+def bike_changes(readings: DataFrame) -> DataFrame:
+    """Each reading that has an earlier one of its station, with previous_at and the bikes taken and returned since.
+
+    Bikes that left and came back between two readings stay unseen, so both
+    counts are lower bounds.
     """
-    stg = Inputs(spark, data_dir).stg_bike.where("station_id is not null and api_request_at is not null and available_bikes is not null")
-    readings = stg.groupBy("station_id", "api_request_at").agg(
-        F.max(F.struct("snapshot_id", "available_bikes"))["available_bikes"].alias("bikes"))
-    before = running_extreme(readings, F.struct("api_request_at", "bikes"), "prior", order_cols=["api_request_at"],
+    before = running_extreme(readings, F.struct("api_request_at", "available_bikes"), "prior", order_cols=["api_request_at"],
                              group_cols=["station_id"], agg="max", direction="before")
-    change = F.col("bikes") - F.col("prior.bikes")
+    change = F.col("available_bikes") - F.col("prior.available_bikes")
+    return before.where("prior is not null").select(
+        *readings.columns, F.col("prior.api_request_at").alias("previous_at"),
+        F.greatest(-change, F.lit(0)).alias("taken"), F.greatest(change, F.lit(0)).alias("returned"))
+
+
+def bike_flow_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes taken from and returned to each station per hour, from the changes between its readings."""
     micros = F.unix_micros("api_request_at")
     hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
-    return before.where("prior is not null").groupBy("station_id", hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("readings"), F.sum(F.greatest(-change, F.lit(0))).alias("bikes_taken"),
-        F.sum(F.greatest(change, F.lit(0))).alias("bikes_returned"))
+    return bike_changes(bike_readings(Inputs(spark, data_dir).stg_bike)).groupBy("station_id", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("taken").alias("bikes_taken"), F.sum("returned").alias("bikes_returned"))
