@@ -4,6 +4,9 @@ Every stage takes (spark, docs, data_dir); ``docs`` has the columns of the
 documents table.  All but the last return those columns again.  Each result is
 written before the next stage reads it, so a lost executor costs one stage's
 tasks and no more.
+
+Documents with a null or empty text, or without an id, pass every stage; repeated
+rows are judged alike and stay or go together.  Texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -11,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import decontaminate, jaccard, secret_scan, toxicity
-from stationflow.llm.queries import fit_toxicity, packed_pieces
+from stationflow.llm import decontaminate, jaccard, packing, secret_scan, toxicity
+from stationflow.llm.queries import fit_toxicity, tokenizer_json
 from stationflow.llm.tables import stored
 from stationflow.sources.tables import read_table
 
@@ -52,8 +55,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return packed_pieces(docs)
+    """Pack what is left into training sequences: one row per piece of a document, with its token ids."""
+    return packing.pack_documents(docs, tokenizer_json())
 
 
 STAGES = [

@@ -13,7 +13,7 @@ from stationflow.functions.times import (
     local_date, local_time_path, parse_compact_local, parse_offset_instant,
     parse_request_instant, strict_offset_instant, utc_date,
 )
-from stationflow.functions.keys import fingerprint64, instant_key_text, station_instant_key
+from stationflow.functions.keys import fingerprint64, instant_key_text, station_instant_key, wide_station_key
 from stationflow.functions.json_values import variant_kind
 
 __all__ = [
@@ -22,5 +22,5 @@ __all__ = [
     "OFFSET_PATTERN", "LOCAL_OFFSET", "lenient_compact_local", "lenient_request_instant",
     "local_date", "local_time_path", "parse_compact_local", "parse_offset_instant",
     "parse_request_instant", "strict_offset_instant", "utc_date",
-    "fingerprint64", "instant_key_text", "station_instant_key", "variant_kind",
+    "fingerprint64", "instant_key_text", "station_instant_key", "variant_kind", "wide_station_key",
 ]

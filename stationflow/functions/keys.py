@@ -29,3 +29,12 @@ def fingerprint64(text: Column) -> Column:
 def station_instant_key(station: Column, instant: Column) -> Column:
     """Key of one station at one instant, as used by both fact tables."""
     return fingerprint64(instant_key_text(station, F.unix_micros(instant)))
+
+
+def wide_station_key(station: Column, instant: Column) -> Column:
+    """A 128-bit key of a station at an instant, as 32 hex digits: the station number, then the epoch microseconds.
+
+    Both are held in full, so different pairs never share a key.  NULL if either is NULL.
+    """
+    digits = lambda x: F.lpad(F.hex(x), 16, "0")
+    return F.concat(digits(station), digits(F.unix_micros(instant)))

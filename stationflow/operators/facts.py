@@ -20,13 +20,13 @@ _WEATHER_MEASURES = ["observation_timestamp", "air_temperature", "air_pressure",
                      "wind_direction", "visibility_description", "daily_low_temp", "daily_high_temp"]
 
 
-def bike_fact_rows(stg_bike: DataFrame) -> DataFrame:
-    """One bike fact row per staging row, keyed by (station_id, api_request_at)."""
+def bike_fact_rows(stg_bike: DataFrame, *more: str) -> DataFrame:
+    """One bike fact row per staging row, keyed by (station_id, api_request_at), with ``more`` staged columns behind."""
     return stg_bike.select(
         station_instant_key(F.col("station_id"), F.col("api_request_at")).alias("Surrogate_Key"),
         F.col("station_id").alias("station_id_key"),
-        *_BIKE_MEASURES,
-    ).select(*BIKE_FACT_COLUMNS)
+        *_BIKE_MEASURES, *more,
+    ).select(*BIKE_FACT_COLUMNS, *more)
 
 
 def weather_fact_rows(stg_weather: DataFrame, key: str = "uuid") -> DataFrame:

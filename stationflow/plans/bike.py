@@ -8,8 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions import local_date, utc_date
-from stationflow.operators import dims, facts, flatten, incremental, latest
+from stationflow.functions import local_date, utc_date, wide_station_key
+from stationflow.operators import dims, facts, flatten, incremental, latest, merge, quality
 from stationflow.plans.inputs import Inputs
 from stationflow.schemas import BIKE_FACT_COLUMNS, BIKE_FACT_DDL, DAY_COLUMN
 from stationflow.session import new_run_dir
@@ -248,3 +248,37 @@ def insert_overwrite_loss_report(spark: SparkSession, data_dir: str) -> DataFram
         F.col("_d").alias("day"), "appended_rows",
         F.coalesce(F.col("replaced_rows"), F.lit(0)).cast("long").alias("replaced_rows"))
     return out.withColumn("lost_rows", F.col("appended_rows") - F.col("replaced_rows"))
+
+
+def bike_fact_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge all staged readings into the loaded fact table, late ones included, and return the whole table.
+
+    The target starts as a copy of bike_status_history with one row per station and time.
+    Fails if two readings share a Surrogate_Key.
+    """
+    inp = Inputs(spark, data_dir)
+    if target is None:
+        target = new_run_dir(spark, "fact_bike_merged")
+        merge.seed_merged(inp.bike_history.select(*BIKE_FACT_COLUMNS), target)
+    staged = facts.bike_fact_rows(inp.stg_bike, "snapshot_id")
+    merge.merge_readings(read_bike_target(spark, target), staged, target)
+    merged = read_bike_target(spark, target).select(*BIKE_FACT_COLUMNS)
+    repeated = quality.duplicate_values(merged, "Surrogate_Key").first()
+    if repeated is not None:
+        raise ValueError(f"two readings share the key {repeated['Surrogate_Key']}")
+    return merged
+
+
+def rekey_bike_facts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the loaded bike fact table under wide keys and return the list of old and new keys.
+
+    Writes ``<out>/fact`` (wide_key in place of Surrogate_Key, by UTC day) and ``<out>/keys``.
+    """
+    inp = Inputs(spark, data_dir)
+    out = out or new_run_dir(spark, "rekeyed_bike_facts")
+    loaded = seed_bike_target(spark, inp.bike_history)
+    load_bike_facts(inp.stg_bike, loaded)
+    rows = read_bike_target(spark, loaded).select(wide_station_key(F.col("station_id_key"), F.col(TS)).alias("wide_key"), *BIKE_FACT_COLUMNS)
+    incremental.write_new_table(rows.drop("Surrogate_Key"), f"{out}/fact", TS)
+    rows.select(F.col("Surrogate_Key").alias("old_key"), "station_id_key", TS, "wide_key").write.mode("overwrite").parquet(f"{out}/keys")
+    return spark.read.parquet(f"{out}/keys")

@@ -167,3 +167,50 @@ UNION ALL
 SELECT * FROM full_rows
 WHERE CAST(api_request_at AT TIME ZONE 'UTC' AS DATE) IN (SELECT d FROM days)
 """
+
+# The merged fact table: one row per station and time, staged rows before loaded ones.
+BIKE_FACT_MERGE_SQL = f"""
+WITH s AS ({STG_BIKE_STATUS_SQL}),
+n AS (
+  SELECT station_id AS station_id_key, api_request_at, data_updated_at, available_bikes, empty_docks, total_docks, electric_bikes, normal_bikes, is_active
+  FROM s WHERE station_id IS NOT NULL AND api_request_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, api_request_at ORDER BY snapshot_id DESC, available_bikes DESC NULLS LAST) = 1
+),
+o AS (
+  SELECT * EXCLUDE (Surrogate_Key) FROM bike_status_history h
+  WHERE NOT EXISTS (FROM n WHERE n.station_id_key = h.station_id_key AND n.api_request_at = h.api_request_at)
+  QUALIFY station_id_key IS NULL OR api_request_at IS NULL
+    OR row_number() OVER (PARTITION BY station_id_key, api_request_at ORDER BY Surrogate_Key DESC) = 1
+)
+SELECT {_KEY.format(s="station_id_key", t="api_request_at")} AS Surrogate_Key, *
+FROM (FROM n UNION ALL BY NAME FROM o)
+"""
+
+# Old keys with the station number and microseconds in hex.
+REKEY_BIKE_FACTS_SQL = f"""
+SELECT Surrogate_Key AS old_key, station_id_key, api_request_at,
+       lpad(to_hex(station_id_key), 16, '0') || lpad(to_hex(epoch_us(api_request_at)), 16, '0') AS wide_key
+FROM (FROM bike_status_history UNION ALL BY NAME ({FACT_BIKE_STATUS_LOAD_SQL}))
+"""
+
+# Unbroken runs of readings without bikes or docks, over readings later than all captured before them.
+STATION_ALERTS_SQL = f"""
+WITH s AS ({STG_BIKE_STATUS_SQL}),
+a AS (
+  SELECT s.*, row_number() OVER (PARTITION BY station_id ORDER BY captured_at, snapshot_id, available_bikes DESC, empty_docks) AS place
+  FROM s JOIN (SELECT snapshot_id, captured_at FROM bike_snapshots) USING (snapshot_id)
+  WHERE station_id IS NOT NULL AND api_request_at IS NOT NULL AND available_bikes IS NOT NULL AND empty_docks IS NOT NULL
+),
+r AS (
+  SELECT * FROM a
+  QUALIFY coalesce(api_request_at > max(api_request_at) OVER (PARTITION BY station_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+),
+k AS (
+  SELECT station_id, 'no_bikes' AS kind, api_request_at, available_bikes = 0 AS met FROM r
+  UNION ALL SELECT station_id, 'no_docks', api_request_at, empty_docks = 0 FROM r
+),
+g AS (SELECT *, sum(CAST(NOT met AS INTEGER)) OVER (PARTITION BY station_id, kind ORDER BY api_request_at) AS run FROM k)
+SELECT m.station_id, m.kind, min(m.api_request_at) AS started_at, min(e.api_request_at) AS ended_at
+FROM g m LEFT JOIN g e ON NOT e.met AND e.station_id = m.station_id AND e.kind = m.kind AND e.run = m.run + 1
+WHERE m.met GROUP BY m.station_id, m.kind, m.run
+"""

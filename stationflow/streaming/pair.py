@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stationflow.operators.asof import first_at_or_after
-from stationflow.streaming.common import foreach_batch
+from stationflow.streaming.common import foreach_batch, read_batch, write_batch
 from stationflow.streaming.gate import gate_stream
 
 EVENT_DDL = "kind string, id long, t timestamp, feed string"
@@ -48,17 +48,11 @@ def events(polls: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str, ddl: str, batch: int) -> DataFrame:
-    schema = StructType.fromDDL(f"{ddl}, {BATCH} long")
-    try:
-        return spark.read.schema(schema).parquet(path).where(F.col(BATCH) == batch).drop(BATCH)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], StructType.fromDDL(ddl))
-        raise
+    return read_batch(spark, path, ddl, BATCH, batch)
 
 
 def _write(df: DataFrame, path: str, batch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch}")
+    write_batch(df, path, BATCH, batch)
 
 
 def _least(a_t, a_id, b_t, b_id):
@@ -117,7 +111,10 @@ def start_pairing(polls: DataFrame, snapshots: DataFrame, state: str, out: str,
 
 
 def flush(spark: SparkSession, state: str, out: str) -> None:
-    """End of input: finalise every poll still open with its best match."""
+    """End of input: finalise every poll still open with its best match.
+
+    Flushing again, as after a crash, keeps what was finalised before.
+    """
     # The marks table has exactly one row per processed batch, so it names the latest one.
     schema = StructType.fromDDL(f"{MARKS_DDL}, {BATCH} long")
     try:
@@ -129,6 +126,8 @@ def flush(spark: SparkSession, state: str, out: str) -> None:
     if last is None:
         return
     remaining = _read(spark, f"{state}/open", OPEN_DDL, last)
+    if remaining.isEmpty():
+        return
     remaining.select("poll_id", "feed", "polled_at", F.col("best_id").alias("snapshot_id"),
                      F.col("best_t").alias("captured_at")) \
         .write.mode("overwrite").parquet(f"{out.rstrip('/')}/{BATCH}=flush-{last}")
