@@ -24,6 +24,8 @@ FEATURE_BITS = 18
 PREFIX_BYTES = (4, 6, 7, 8, 10)
 # The chain is cut into pieces of this length, whose steps run side by side.
 PIECE = 64
+# Chains are handled together up to about so many words.
+WORDS_AT_ONCE = 1 << 17
 
 SCHEMA = "doc_id long, score double, n_toxic_words double, spans array<struct<start:long,end:long,probability:double>>"
 
@@ -70,14 +72,23 @@ def _sweep(weight: np.ndarray, fresh: np.ndarray, fresh_ratio: float, step) -> n
 
 
 def marginals(emission: np.ndarray, first: np.ndarray, moves: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``chain_marginals`` of any number of words, some whole chains at a time to save memory."""
+    begins = np.flatnonzero(first)
+    cuts = np.unique([0, *begins[np.searchsorted(begins, np.arange(WORDS_AT_ONCE, begins[-1:].max(initial=0) + 1, WORDS_AT_ONCE))], len(emission)])
+    p, expected = np.zeros(len(emission)), np.zeros((2, 2))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        p[a:b], more = chain_marginals(emission[a:b], first[a:b], moves, starts)
+        expected += more
+    return p, expected
+
+
+def chain_marginals(emission: np.ndarray, first: np.ndarray, moves: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many chains laid end to end.
 
     ``emission``: each word's log weight for state 1 against state 0; ``first``:
     whether it begins a chain.  Returns the probability of state 1 per word, and
     the expected number of each move summed over all chains.
     """
-    if not len(emission):
-        return np.zeros(0), np.zeros((2, 2))
     (m00, m01), (m10, m11) = np.exp(moves).tolist()
     begin = float(np.exp(starts[1] - starts[0]))
     weight = np.exp(np.clip(emission, -30, 30))
@@ -155,6 +166,7 @@ def train(texts: list[str], toxic: list[int], toxic_share: float, rounds: int =
         parts.append((features, found.text + block.first))
     features = np.concatenate([f for f, _ in parts], axis=1) if parts else np.zeros((len(PREFIX_BYTES) + 1, 0), np.int32)
     text = np.concatenate([t for _, t in parts]) if parts else np.zeros(0, np.int64)
+    parts.clear()
     part = np.arange(len(known)) % 4 > 0
     use = part[text] if len(text) else np.zeros(0, bool)
     f, t = features[:, use], text[use]
