@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions import local_date, utc_date, wide_station_key
-from stationflow.operators import dims, facts, flatten, incremental, latest, merge, quality
+from stationflow.operators import compaction, dims, facts, flatten, incremental, latest, merge, quality
 from stationflow.plans.inputs import Inputs
 from stationflow.schemas import BIKE_FACT_COLUMNS, BIKE_FACT_DDL, DAY_COLUMN
 from stationflow.session import new_run_dir
@@ -196,21 +196,10 @@ def rebuild_fact_days(spark: SparkSession, data_dir: str, days: Iterable[dt.date
     return read_bike_target(spark, target).select(*BIKE_FACT_COLUMNS)
 
 
-def write_clustered(fact_rows: DataFrame, path: str, files_per_day: int | None = None) -> None:
-    """Store facts by UTC day with rows sorted by station then time inside each file, and
-    disjoint station ranges across the files of a day (range partitioning)."""
-    spark = fact_rows.sparkSession
-    n = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = facts.with_day(fact_rows, TS)
-    (rows.repartitionByRange(n, DAY_COLUMN, "station_id_key")
-     .sortWithinPartitions(DAY_COLUMN, "station_id_key", TS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", 0).partitionBy(DAY_COLUMN).parquet(path))
-
-
 def clustered_fact_write(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the fully refreshed bike fact table clustered by station within day partitions."""
     path = path or new_run_dir(spark, "fact_bike_status_clustered")
-    write_clustered(facts.bike_fact_rows(Inputs(spark, data_dir).stg_bike), path)
+    compaction.write_clustered(facts.bike_fact_rows(Inputs(spark, data_dir).stg_bike), path, "station_id_key", TS)
     return read_bike_target(spark, path).select(*BIKE_FACT_COLUMNS)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationflow.operators.published import current_version, publish
 from stationflow.streaming.common import foreach_batch
 
 LATEST_DDL = "feed string, page int, snapshot_id long, captured_at timestamp, updated_at string"
@@ -24,11 +25,19 @@ def latest_stream(snapshots: DataFrame) -> DataFrame:
 
 
 def start_latest_snapshot(snapshots: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep ``table`` equal to the latest snapshot per key; each batch rewrites the keyed table.
+    """Keep ``table`` equal to the latest snapshot per key; each batch publishes the keyed table anew.
 
     The table has one row per (feed, page), so it stays small whatever the
-    stream's volume; rewriting it per batch is an idempotent upsert.
+    stream's volume.  Readers see the rows of the batch before until the new ones are complete.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table)
+        path = f"{table}/batch-{batch_id}"
+        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        publish(batch.sparkSession, table, batch_id, path)
     return foreach_batch(latest_stream(snapshots), upsert, checkpoint, output_mode="complete")
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The table as the latest finished batch left it."""
+    found = current_version(spark, table)
+    return spark.read.schema(LATEST_DDL).parquet(found[1]) if found else spark.createDataFrame([], LATEST_DDL)
