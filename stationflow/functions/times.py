@@ -7,6 +7,8 @@ partitions whatever ``spark.sql.session.timeZone`` says.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,3 +90,20 @@ def local_time_path(ts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Colum
     ss = F.lpad((secs % 60).cast("int").cast("string"), 2, "0")
     return F.concat(F.date_format(day, "yyyy/MM/dd"), F.lit("/"), F.date_format(day, "yyyyMMdd"),
                     F.lit("_"), hh, mm, ss)
+
+
+def in_local_day(ts: Column, day: dt.date, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+    """Whether an instant falls on a local day, as a range that file scans can skip by."""
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone(dt.timedelta(hours=offset_hours)))
+    return (ts >= F.lit(start)) & (ts < F.lit(start + dt.timedelta(days=1)))
+
+
+def utc_text(ts: Column) -> Column:
+    """'YYYY-MM-DD HH:MM:SS+00' of an instant, with 3 digits of a fraction, or 6 if needed, unless it is zero."""
+    micros = F.unix_micros(ts)
+    secs = F.pmod(F.floor(micros / F.lit(_MICROS_PER_SECOND)), F.lit(86_400))
+    two = lambda x: F.lpad(F.floor(x).cast("string"), 2, "0")
+    clock = F.concat_ws(":", two(secs / 3600), two(secs % 3600 / 60), two(secs % 60))
+    rest = F.lpad(F.pmod(micros, F.lit(_MICROS_PER_SECOND)).cast("string"), 6, "0")
+    fraction = F.when(rest == "000000", "").otherwise(F.concat(F.lit("."), F.regexp_replace(rest, "000$", "")))
+    return F.concat(_day_of(micros).cast("string"), F.lit(" "), clock, fraction, F.lit("+00"))

@@ -8,7 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions import local_date, utc_date, wide_station_key
+from stationflow.functions import local_date, utc_date, utc_text, wide_station_key
+from stationflow.functions.farm_hash import with_fingerprint
 from stationflow.operators import compaction, dims, facts, flatten, incremental, latest, merge, quality
 from stationflow.plans.inputs import Inputs
 from stationflow.schemas import BIKE_FACT_COLUMNS, BIKE_FACT_DDL, DAY_COLUMN
@@ -271,3 +272,17 @@ def rekey_bike_facts(spark: SparkSession, data_dir: str, out: str | None = None)
     incremental.write_new_table(rows.drop("Surrogate_Key"), f"{out}/fact", TS)
     rows.select(F.col("Surrogate_Key").alias("old_key"), "station_id_key", TS, "wide_key").write.mode("overwrite").parquet(f"{out}/keys")
     return spark.read.parquet(f"{out}/keys")
+
+
+def legacy_compatible_bike_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier warehouse's own keys for all loaded and staged bike facts, to join either with its tables.
+
+    A key is the FarmHash fingerprint of the station number and the request time.  Columns:
+    source ('loaded' or 'staged'), station_id_key, api_request_at and legacy_key.
+    """
+    inp = Inputs(spark, data_dir)
+    pair = ["station_id_key", TS]
+    loaded = inp.bike_history.select(F.lit("loaded").alias("source"), *pair)
+    staged = facts.bike_fact_rows(inp.stg_bike).select(F.lit("staged").alias("source"), *pair)
+    named = loaded.unionByName(staged).withColumn("name", F.concat(F.col("station_id_key").cast("string"), utc_text(F.col(TS))))
+    return with_fingerprint(named, "name", "legacy_key").drop("name")

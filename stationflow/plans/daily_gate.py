@@ -8,29 +8,29 @@ the next day is not accepted twice.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions import local_date
+from stationflow.functions import in_local_day, local_date
 from stationflow.operators import gate
 from stationflow.plans.inputs import Inputs
 from stationflow.session import new_run_dir
 
 VERSIONS_DDL = "feed string, version string"
+SUMMARY_DDL = "feed string, starting_version string, last_version string, accepted_polls long, day date"
 
 
-def gate_day(polls: DataFrame, day: dt.date, versions: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+def gate_day(polls: DataFrame, day: dt.date, versions: DataFrame, out: str) -> DataFrame:
     """Gate one local day of polls, starting from ``versions`` (feed, version).
 
-    Writes the accepted polls with their payloads to ``<out>/accepted/day=...``
-    and every feed's last version to ``<out>/versions/day=...``.  Returns those
-    versions and one summary row per polled feed.  Running a day again from the
-    same versions into another folder gives the same rows.
+    Writes the accepted polls with their payloads to ``<out>/accepted/day=...``,
+    every feed's last version to ``<out>/versions/day=...`` and one summary row per
+    polled feed to ``<out>/summary/day=...``.  Returns the versions.  Running a day
+    again from the same versions into another folder gives the same rows.
     """
     spark = polls.sparkSession
-    today = polls.where(local_date(F.col("polled_at")) == F.lit(day))
+    today = polls.where(in_local_day(F.col("polled_at"), day))
     decisions = gate.gate_decisions(today, starting=versions)
     decisions.write.parquet(f"{out}/decisions/day={day}")
     decisions = spark.read.schema(decisions.schema).parquet(f"{out}/decisions/day={day}")
@@ -40,9 +40,9 @@ def gate_day(polls: DataFrame, day: dt.date, versions: DataFrame, out: str) -> t
         F.max("version").alias("newest"), F.count_if(F.col("outcome") == gate.ACCEPTED).alias("accepted_polls"))
     both = versions.join(feeds, "feed", "full").withColumn("last_version", F.greatest("version", "newest"))
     both.select("feed", F.col("last_version").alias("version")).where("version is not null").write.parquet(f"{out}/versions/day={day}")
-    summary = both.where("accepted_polls is not null").select(
-        "feed", F.lit(day).alias("day"), F.col("version").alias("starting_version"), "last_version", "accepted_polls")
-    return spark.read.schema(VERSIONS_DDL).parquet(f"{out}/versions/day={day}"), summary
+    both.where("accepted_polls is not null").select(
+        "feed", F.col("version").alias("starting_version"), "last_version", "accepted_polls").write.parquet(f"{out}/summary/day={day}")
+    return spark.read.schema(VERSIONS_DDL).parquet(f"{out}/versions/day={day}")
 
 
 def weather_gate_by_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -50,10 +50,9 @@ def weather_gate_by_day(spark: SparkSession, data_dir: str, out: str | None = No
     out = out or new_run_dir(spark, "weather_gate")
     polls = Inputs(spark, data_dir).polls
     versions = spark.createDataFrame([], VERSIONS_DDL)
-    days = []
-    for (day,) in polls.select(local_date(F.col("polled_at")).alias("day")).distinct().orderBy("day").collect():
-        versions, summary = gate_day(polls, day, versions, out)
-        days.append(summary)
-    if not days:
-        return spark.createDataFrame([], "feed string, day date, starting_version string, last_version string, accepted_polls long")
-    return reduce(DataFrame.unionByName, days)
+    days = [day for (day,) in polls.select(local_date(F.col("polled_at")).alias("day")).where("day is not null").distinct().orderBy("day").collect()]
+    for day in days:
+        versions = gate_day(polls, day, versions, out)
+    columns = ["feed", "day", "starting_version", "last_version", "accepted_polls"]
+    summary = spark.read.schema(SUMMARY_DDL).parquet(f"{out}/summary") if days else spark.createDataFrame([], SUMMARY_DDL)
+    return summary.select(*columns)

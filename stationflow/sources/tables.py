@@ -7,6 +7,7 @@ pushdown apply to everything below.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 BIKE_SNAPSHOTS = "bike_snapshots"
@@ -41,3 +42,14 @@ def bike_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_obs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather observation fact table as loaded before the capture span."""
     return read_table(spark, data_dir, WEATHER_OBS_HISTORY)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written at ``path``."""
+    try:
+        spark.read.schema("x int").parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True

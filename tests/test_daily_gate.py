@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from stationflow.plans.daily_gate import VERSIONS_DDL, gate_day
+from stationflow.plans.daily_gate import SUMMARY_DDL, VERSIONS_DDL, gate_day
 
 
 def test_versions_of_the_day_before_are_not_accepted_again(spark, scratch):
@@ -17,9 +17,9 @@ def test_versions_of_the_day_before_are_not_accepted_again(spark, scratch):
          (4, "north", at(4, 2), 200, body("v3")), (5, "south", at(4, 3), 500, None)],
         "poll_id long, feed string, polled_at timestamp, status int, payload string")
     first, second = dt.date(2025, 3, 3), dt.date(2025, 3, 4)
-    versions, one = gate_day(polls, first, spark.createDataFrame([], VERSIONS_DDL), scratch)
-    _, two = gate_day(polls, second, versions, scratch)
-    assert [tuple(r) for r in one.collect()] == [("north", first, None, "v2", 2)]
-    assert sorted(map(tuple, two.collect())) == [("north", second, "v2", "v3", 1), ("south", second, None, None, 0)]
+    versions = gate_day(polls, first, spark.createDataFrame([], VERSIONS_DDL), scratch)
+    gate_day(polls, second, versions, scratch)
+    summary = spark.read.schema(SUMMARY_DDL).parquet(f"{scratch}/summary").collect()
+    assert sorted(map(tuple, summary), key=repr) == [("north", "v2", "v3", 1, second), ("north", None, "v2", 2, first), ("south", None, None, 0, second)]
     stored = spark.read.parquet(f"{scratch}/accepted/day={second}")
     assert [r["poll_id"] for r in stored.collect()] == [4]
