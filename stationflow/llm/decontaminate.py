@@ -85,6 +85,9 @@ def template_windows(block: Block, size: int, lengths: list[int] | None = None)
         if lengths is None:
             keep = (bare & (np.minimum(n_words, size) == length))[found.text[first]]
             hashes, first = hashes[keep], first[keep]
+        elif length == 1:  # a single word says nothing among others
+            keep = (n_words == 1)[found.text[first]]
+            hashes, first = hashes[keep], first[keep]
         yield 1 + length, hashes, found.text[first], np.zeros((len(first), size), np.uint64)
 
 
@@ -111,16 +114,18 @@ def _window_rows(texts: DataFrame, size: int, known: object = None, lengths: lis
     return texts.mapInArrow(emit, "id long, form int, window long, position long, slots array<long>")
 
 
-def find_leaks(docs: DataFrame, questions: DataFrame, size: int = 5, least: float = 0.5, consistent: float = 0.8) -> DataFrame:
+def find_leaks(docs: DataFrame, questions: DataFrame, size: int = 5, least: float = 0.5, consistent: float = 0.8, run: int = 20) -> DataFrame:
     """Pairs of a document and a benchmark question that it holds.
 
     ``docs``: doc_id and text; ``questions``: item_id and text.  Returns one row
     per pair with doc_id, item_id, coverage (share of the question's windows of
-    ``size`` words found in the document, ``least`` at least) and consistency
+    ``size`` words found in the document; ``least`` at least, unless ``run`` of
+    them stand in the document as in the question) and consistency
     (share of slots filled with their value's usual counterpart, ``consistent``
     at least).  A question shorter than a window, or with too many numbers in
-    every window, must be found whole, with its own numbers.  Null and empty
-    texts match nothing; repeated rows count once.
+    every window, must be found whole, with its own numbers; one of a single word
+    matches documents of that word alone.  Null and empty texts match nothing;
+    repeated rows count once.
     """
     spark = docs.sparkSession
     asked = stored(_window_rows(questions.select("item_id", "text"), size), "question-windows")
@@ -130,14 +135,17 @@ def find_leaks(docs: DataFrame, questions: DataFrame, size: int = 5, least: floa
     known = spark.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
     lengths = sorted(row["form"] - 1 for row in asked.where("form > 1").select("form").distinct().collect())
     sizes = asked.groupBy("id", "form").agg(F.countDistinct("window").alias("n"))
-    asked = asked.dropDuplicates(["id", "form", "window"]).select(F.col("id").alias("item_id"), "form", "window", F.col("slots").alias("asked"))
-    held = _window_rows(docs.select("doc_id", "text"), size, known, lengths).select(F.col("id").alias("doc_id"), "form", "window", "slots")
+    asked = asked.dropDuplicates(["id", "form", "window"]).select(
+        F.col("id").alias("item_id"), "form", "window", F.col("slots").alias("asked"), F.col("position").alias("place"))
+    held = _window_rows(docs.select("doc_id", "text"), size, known, lengths).select(F.col("id").alias("doc_id"), "form", "window", "slots", "position")
     found = stored(held.join(asked, ["form", "window"]), "shared-windows")
 
     pair = ["doc_id", "item_id", "form"]
-    coverage = found.groupBy(*pair, "window").count().groupBy(*pair).agg(F.count("*").alias("shared"))
+    # Windows that follow each other in both texts lie equally far apart.
+    runs = found.groupBy(*pair, F.col("position") - F.col("place")).agg(F.countDistinct("window").alias("run")).groupBy(*pair).agg(F.max("run").alias("run"))
+    coverage = found.groupBy(*pair, "window").count().groupBy(*pair).agg(F.count("*").alias("shared")).join(runs, pair)
     coverage = coverage.join(sizes.withColumnRenamed("id", "item_id"), ["item_id", "form"]).where(
-        F.col("shared") >= F.when(F.col("form") > 1, 1.0).otherwise(least) * F.col("n"))
+        (F.col("shared") >= F.when(F.col("form") > 1, 1.0).otherwise(least) * F.col("n")) | (F.col("form") <= 1) & (F.col("run") >= run))
     filled = found.select(*pair, F.explode(F.arrays_zip("asked", "slots")).alias("slot")).where("slot.asked <> 0")
     filled = filled.groupBy(*pair, "slot.asked", "slot.slots").agg(F.count("*").alias("times"))
     usual = filled.groupBy(*pair, "asked").agg(F.max("times").alias("most"), F.sum("times").alias("all"))

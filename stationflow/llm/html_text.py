@@ -27,11 +27,11 @@ from stationflow.llm.text import mix
 FEATURE_BITS = 14
 TRAINING_PAGES = 600
 # An element counts as content in training if more than this share of its texts is.
-MOSTLY = 0.8
+MOSTLY = 0.5
 # Texts of so many characters are modelled at once.
 PAGES_CHARS = 1 << 22
 
-_HIDDEN = "script|style|title|noscript|template|svg|textarea|select|iframe|annotation|annotation-xml|object|canvas"
+_HIDDEN = "script|button|style|title|noscript|template|svg|textarea|select|iframe|annotation|annotation-xml|object|canvas"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     rf"|<({_HIDDEN})(?=[\s/>])[^>]*>(?:.*?</\1(?=[\s/>])[^>]*(?:>|\Z)|.*\Z)|<[!?][^>]*(?:>|\Z)"

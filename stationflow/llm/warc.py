@@ -13,6 +13,7 @@ what would look like the next record's beginning.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Iterator
 
@@ -24,6 +25,9 @@ PIECE_BYTES = 1 << 20
 # Payloads below this size are stored again rather than referred to.
 LEAST_SHARED = 100
 
+# What the standard calls a record that refers to an earlier one with the same payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+
 _BREAK = b"\r\n\r\nWARC/1.0\r\n"
 
 
@@ -54,8 +58,10 @@ def record_rows(pages: DataFrame, limit: int = PIECE_BYTES) -> DataFrame:
     """One row per archive record, in ``value``: the header lines, an empty line and the piece.
 
     ``pages``: page_id, url, html, digest, and first (the page that has the same
-    payload, if there is another).
+    payload, if there is another).  Records are dated by the time of this call.
     """
+    date = dt.datetime.now(dt.timezone.utc).strftime("WARC-Date: %Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, size = [], 0
@@ -66,8 +72,8 @@ def record_rows(pages: DataFrame, limit: int = PIECE_BYTES) -> DataFrame:
                 if url.is_valid:
                     head.append("WARC-Target-URI: " + "".join(c if c > " " else f"%{ord(c):02X}" for c in url.as_py()))
                 if first is not None and first != page:
-                    values.append("\r\n".join(["WARC/1.0", "WARC-Type: revisit", f"WARC-Record-ID: {name(page)}",
-                                               f"WARC-Refers-To: {name(first)}", *head, "Content-Length: 0", "", ""]))
+                    values.append("\r\n".join(["WARC/1.0", "WARC-Type: revisit", f"WARC-Record-ID: {name(page)}", date,
+                                               f"WARC-Profile: {SAME_PAYLOAD}", f"WARC-Refers-To: {name(first)}", *head, "Content-Length: 0", "", ""]))
                     continue
                 payload = memoryview(html.as_buffer()) if html.is_valid else memoryview(b"")
                 total, so_far = 0, hashlib.sha256()
@@ -76,6 +82,7 @@ def record_rows(pages: DataFrame, limit: int = PIECE_BYTES) -> DataFrame:
                     total += len(piece)
                     lines = ["WARC/1.0", "WARC-Type: " + ("response" if number == 1 else "continuation"),
                              f"WARC-Record-ID: {name(page)}" if number == 1 else f"WARC-Record-ID: {name(page)[:-1]}:{number}>"]
+                    lines.append(date)
                     if len(piece) < len(payload):
                         lines += [f"WARC-Segment-Number: {number}", f"WARC-Running-Digest: sha256:{so_far.hexdigest()}"]
                         lines += [f"WARC-Segment-Origin-ID: {name(page)}"] * (number > 1)
