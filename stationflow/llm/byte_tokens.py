@@ -7,6 +7,8 @@ import json
 
 import numpy as np
 
+from stationflow.llm.text import free_memory
+
 # How byte-level tokenizers split texts; possessive, so that long words don't backtrack.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -34,6 +36,9 @@ class ByteTokenizer:
         self.definition, self.plain = definition, plain
         self.ranks = {bytes(map(letters.__getitem__, token)): k for token, k in parsed["model"]["vocab"].items() if token not in special}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={} if plain else special)
+        # The parsed definition is many times the size of what is kept.
+        del parsed
+        free_memory()
 
     @functools.cached_property
     def slow(self):

@@ -8,6 +8,7 @@ the number of rows.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -54,6 +55,14 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def free_memory() -> None:
+    """Give memory that is no longer used back to the system, as workers live on from task to task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """The column in runs of whole texts of about ``limit`` bytes; a longer text comes alone."""
     data, offsets = utf8(column)
@@ -62,6 +71,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield Block(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
+    free_memory()
 
 
 def words(block: Block, separators: np.ndarray = ASCII_SPACE) -> Words:
