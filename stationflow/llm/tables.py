@@ -6,10 +6,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.session import new_run_dir
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Tables of so many given rows are sent to every executor; larger ones are joined as Spark sees fit.
+LOOKUP_ROWS = 100_000
 
 
 @contextmanager
@@ -37,3 +40,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     with freed_shuffles(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def lookup(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows that a caller states, as rules, ready to be joined with: broadcast up to ``LOOKUP_ROWS`` of them."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= LOOKUP_ROWS else table
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.tables import LOOKUP_ROWS
+
 
 class UrlRule(NamedTuple):
     """A regular expression over host and path together; ``words`` are lower-case runs of letters and digits it implies."""
@@ -69,13 +71,14 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...]) -> DataFrame:
     table = pages.sparkSession.createDataFrame(
         [(k, *rule) for k, rule in enumerate(rules)],
         "id int, name string, pattern string, words array<string>, verdict string, is_site boolean")
+    # A list of rules may be long: beyond this size Spark chooses the joins.
+    small = F.broadcast if len(rules) <= LOOKUP_ROWS else lambda rows: rows
     literal = table.select("id", F.explode("words").alias("word"))
-    often = words.join(F.broadcast(literal.select("word").distinct()), "word").groupBy("word").count()
+    often = words.join(small(literal.select("word").distinct()), "word").groupBy("word").count()
     keys = literal.join(often, "word", "left").groupBy("id").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "word"))["word"].alias("word"))
     index = table.join(keys, "id").select("word", "name", "pattern", "verdict", "is_site")
 
-    # Rules are given by the caller, not read from data: as small as the program text that states them.
-    fits = words.join(F.broadcast(index), "word").where(F.expr("concat(host, path) rlike pattern"))
+    fits = words.join(small(index), "word").where(F.expr("concat(host, path) rlike pattern"))
     best = fits.groupBy("host", "path").agg(F.max(F.struct(
         "is_site", F.when(F.col("is_site"), F.length("name")).otherwise(0).alias("size"), (F.col("verdict") == "block").alias("blocks"),
         "name", "verdict")).alias("best"))
