@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm import decontaminate, jaccard, packing, secret_scan, toxicity
 from stationflow.llm.queries import fit_toxicity, tokenizer_json
-from stationflow.llm.tables import stored
+from stationflow.llm.tables import free_name, stored
 from stationflow.sources.tables import read_table
 
 
@@ -46,11 +46,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind; every document stays."""
-    found = secret_scan.find_secrets(docs)
-    text = secret_scan.masked(F.col("text"), F.col("secrets"))
+    secrets = free_name(docs, "secrets")
+    found = secret_scan.find_secrets(docs, into=secrets)
+    text = secret_scan.masked(F.col("text"), F.col(secrets))
     changed = {"text": text}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.size("secrets") > 0, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.size(secrets) > 0, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return found.withColumns(changed).select(docs.columns)
 
 
