@@ -27,8 +27,7 @@ def bike_capture_archive(spark: SparkSession, data_dir: str, root: str | None =
     with feed, page, capture_date and archive_path.  Reruns add no files."""
     root = root or new_run_dir(spark, "bike_archive")
     manifest = archive.bike_archive_manifest(Inputs(spark, data_dir).snapshots)
-    archive.write_archive(manifest, root, "snapshot_id")
-    return manifest.drop("payload")
+    return archive.write_archive(manifest, root, "snapshot_id")
 
 
 def archive_day_listing(spark: SparkSession, data_dir: str, feed: str | None = None,

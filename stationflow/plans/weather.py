@@ -38,9 +38,7 @@ def raw_record_quarantine(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def archive_weather(inp: Inputs, root: str) -> DataFrame:
-    manifest = archive.weather_archive_manifest(inp.accepted)
-    archive.write_archive(manifest, root, "poll_id")
-    return manifest.drop("payload")
+    return archive.write_archive(archive.weather_archive_manifest(inp.accepted), root, "poll_id")
 
 
 def weather_capture_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions import local_date, local_time_path
+from stationflow.session import new_run_dir
 from stationflow.sources.files import write_text_files
 
 RAW_SUFFIX = "_raw"
@@ -65,24 +66,36 @@ def weather_archive_manifest(accepted_polls: DataFrame) -> DataFrame:
 
 
 def unique_paths(manifest: DataFrame, id_col: str) -> DataFrame:
-    """The manifest's paths and texts; fails if two captures share a path.
+    """The manifest with a path of its own for every capture.
 
-    Paths name a capture by feed, page and second, so two captures in one
-    second can't both be archived, and neither may get lost.  Collisions are
-    looked for in the narrow (path, id) columns; payloads are not shuffled.
+    Paths name a capture by feed, page and second.  Of several captures in one
+    second that with the smallest id keeps the path; the others' ids are added to
+    theirs (``20250303_101500_<id>.json``), so they lie in the same day folder and
+    are loaded with it.  Shared paths are looked for in the narrow (path, id)
+    columns; without any, payloads aren't joined with anything.
     """
-    shared = (manifest.groupBy("archive_path").agg(F.min(id_col).alias("a"), F.max(id_col).alias("b"))
-              .where("a <> b").orderBy("archive_path").limit(3).collect())
-    if shared:
-        raise ValueError("captures of one feed, page and second share an archive path: "
-                         + "; ".join(f"{r['archive_path']} ({id_col} {r['a']} and {r['b']})" for r in shared))
-    return manifest.select("archive_path", "payload")
-
-
-def write_archive(manifest: DataFrame, root: str, id_col: str, skip_existing: bool = True) -> dict[str, int]:
-    """Write every manifest row's payload to ``root/archive_path``."""
-    return write_text_files(unique_paths(manifest, id_col), root, "archive_path", "payload",
-                            skip_existing=skip_existing, unique=True)
+    spark = manifest.sparkSession
+    shared = (manifest.groupBy("archive_path").agg(F.min(id_col).alias("_first"), F.max(id_col).alias("_last"))
+              .where("_first <> _last").select("archive_path", "_first"))
+    # Written, so that Spark knows its size and broadcasts it only if it is small.
+    path = new_run_dir(spark, "shared-archive-paths")
+    shared.write.parquet(path)
+    shared = spark.read.schema(shared.schema).parquet(path)
+    if shared.isEmpty():
+        return manifest
+    own = F.concat(F.regexp_replace("archive_path", r"[.]json$", "_"), F.col(id_col).cast("string"), F.lit(".json"))
+    return manifest.join(shared, "archive_path", "left").withColumn(
+        "archive_path", F.when(F.col(id_col) > F.col("_first"), own).otherwise(F.col("archive_path"))).select(manifest.columns)
+
+
+def write_archive(manifest: DataFrame, root: str, id_col: str, skip_existing: bool = True) -> DataFrame:
+    """Write every manifest row's payload to ``root/archive_path``; return the manifest without payloads.
+
+    Captures that share a path get paths of their own, as in ``unique_paths``.
+    """
+    placed = unique_paths(manifest, id_col)
+    write_text_files(placed, root, "archive_path", "payload", skip_existing=skip_existing, unique=True)
+    return placed.drop("payload")
 
 
 def _glob_escape(text: str) -> str:

@@ -64,10 +64,16 @@ def test_fact_files_are_sorted_by_station(spark, scratch):
         assert stations == sorted(stations)
 
 
-def test_captures_that_share_a_path_stop_the_archive(spark, scratch):
-    manifest = spark.createDataFrame([(1, "a_raw/x.json", "{}"), (2, "a_raw/x.json", "[]")], "id long, archive_path string, payload string")
-    with pytest.raises(ValueError, match="share an archive path"):
-        archive.write_archive(manifest, scratch, "id")
+def test_captures_of_one_second_are_all_archived(spark, scratch):
+    day, rows = "a_raw/2025/03/03", [(1, "x", "{}"), (2, "x", "[]"), (2, "x", "[]"), (3, "x", "{}"), (4, "y", "[4]")]
+    manifest = spark.createDataFrame([(k, f"{day}/{name}.json", text) for k, name, text in rows], "id long, archive_path string, payload string")
+    expected = {1: f"{day}/x.json", 2: f"{day}/x_2.json", 3: f"{day}/x_3.json", 4: f"{day}/y.json"}
+    for _ in range(2):  # a second run finds every file in place
+        placed = archive.write_archive(manifest, scratch, "id")
+        assert placed.columns == ["id", "archive_path"]
+        assert sorted(map(tuple, placed.collect())) == sorted((k, expected[k]) for k, *_ in rows)
+    found = {r["path"]: r["payload"] for r in archive.read_day_documents(spark, scratch, dt.date(2025, 3, 3)).collect()}
+    assert found == {expected[k]: text for k, _, text in rows}
 
 
 def test_a_later_capture_never_replaces_an_archived_one(spark, scratch):
