@@ -32,7 +32,8 @@ def start_latest_snapshot(snapshots: DataFrame, table: str, checkpoint: str) ->
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         path = f"{table}/batch-{batch_id}"
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        # Dealt out anew, so that each part of the state keeps a task of its own and few files are written.
+        batch.hint("rebalance").write.mode("overwrite").parquet(path)
         publish(batch.sparkSession, table, batch_id, path)
     return foreach_batch(latest_stream(snapshots), upsert, checkpoint, output_mode="complete")
 
