@@ -6,9 +6,12 @@ import datetime as dt
 import glob
 import json
 import os
+import tracemalloc
+
+import pyarrow as pa
 
 from stationflow.plans import bike, weather
-from stationflow.sources import archive
+from stationflow.sources import archive, files
 
 
 def files_under(root):
@@ -79,3 +82,16 @@ def test_landing_table_skips_landed_snapshots(spark, sf0001, scratch):
     assert again.count() == first == spark.read.parquet(f"{sf0001}/bike_snapshots.parquet").count()
     row = again.first()
     assert set(json.loads(row.payload)) == {"updated_at", "retCode", "retVal"}
+
+
+def test_texts_are_written_without_copying_a_batch(tmp_path):
+    texts = ["站" * 500_000] * 30
+    batch = pa.RecordBatch.from_pydict({"path": [f"{k}.json" for k in range(len(texts))], "content": texts})
+    tracemalloc.start()
+    try:
+        done = list(files._write_partition(str(tmp_path), True)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert done[0].to_pylist() == [{"written": 30, "skipped": 0}] and most < 5_000_000
+    assert (tmp_path / "29.json").read_text(encoding="utf-8") == texts[29]
