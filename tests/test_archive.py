@@ -95,3 +95,15 @@ def test_texts_are_written_without_copying_a_batch(tmp_path):
         tracemalloc.stop()
     assert done[0].to_pylist() == [{"written": 30, "skipped": 0}] and most < 5_000_000
     assert (tmp_path / "29.json").read_text(encoding="utf-8") == texts[29]
+
+
+def test_a_day_of_small_files_is_read_in_few_parts(spark, scratch):
+    day = dt.date(2025, 3, 3)
+    folder = f"{scratch}/f_raw/2025/03/03"
+    os.makedirs(folder)
+    for k in range(300):
+        with open(f"{folder}/{k}.json", "w", encoding="utf-8") as out:
+            out.write(json.dumps({"n": k}))
+    lines = archive.read_day_ndjson(spark, scratch, day, "n long")
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(tuple(r) for r in lines.collect()) == [(k, f"f_raw/2025/03/03/{k}.json") for k in range(300)]
