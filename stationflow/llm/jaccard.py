@@ -248,11 +248,16 @@ def _split_lists(placed: DataFrame) -> DataFrame:
 
 
 def _pivots(placed: DataFrame, turn: int) -> DataFrame:
-    """Some members of each list that is still split: the least by a hash, so similar lists have mostly the same."""
+    """Some members of each list that is still split: of each share by a hash, the one with the fewest shingles rarer than the list's.
+
+    Copies with changes of their own differ most from each other, and less from those that have few changes.
+    """
     member = F.struct(*(c for c in placed.columns if c != "key"))
-    least = [F.min_by(member, F.xxhash64("doc", F.lit(turn * PIVOTS + k))).alias(f"p{k}") for k in range(PIVOTS)]
+    by_hash = F.xxhash64("doc", F.lit(turn))
+    least = [F.min_by(member, F.when(F.pmod(by_hash, F.lit(PIVOTS)) == k, F.struct(F.col("n") - F.col("room"), by_hash))).alias(f"p{k}")
+             for k in range(PIVOTS)]
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *least).where("low <> high")
-    return split.select("key", F.explode(F.array_distinct(F.array(*(f"p{k}" for k in range(PIVOTS))))).alias("p")).select("key", "p.*")
+    return split.select("key", F.explode(F.array_compact(F.array(*(f"p{k}" for k in range(PIVOTS))))).alias("p")).select("key", "p.*")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
